@@ -83,10 +83,9 @@ def assert_same(df, sql: str, data_dir: str, columns=None, rel=1e-6) -> None:
     """Spark rows equal DuckDB rows as multisets (doubles compared at ``rel``)."""
     expected = duckdb_frame(sql, data_dir)
     actual = spark_frame(df)
-    cols = list(columns) if columns else list(actual.columns)
-    assert list(expected.columns)[: len(cols)] == cols or set(cols) <= set(expected.columns), (
-        f"columns differ: {list(expected.columns)} vs {cols}"
-    )
+    cols = list(columns) if columns else list(expected.columns)
+    missing = [c for c in cols if c not in actual.columns]
+    assert not missing, f"columns missing from the result: {missing} (has {list(actual.columns)})"
     a = rows_of(actual, cols)
     e = rows_of(expected, cols)
     assert len(a) == len(e), f"row counts differ: spark {len(a)} vs duckdb {len(e)}"
