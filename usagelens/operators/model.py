@@ -92,13 +92,15 @@ def scaling_stats(train: DataFrame, col: str = "features") -> DataFrame:
 
 def standardize(df: DataFrame, stats: DataFrame, col: str = "features", out: str = "scaled") -> DataFrame:
     """(x - mean) / std per feature; a constant feature (std 0) is only centred."""
-    mean = stats.select("mean").scalar()
-    std = stats.select("std").scalar()
+    with_stats = df.withColumn("_mean", stats.select("mean").scalar()).withColumn(
+        "_std", stats.select("std").scalar()
+    )
+    mean, std = F.col("_mean"), F.col("_std")
     scaled = F.transform(
         col,
         lambda x, i: F.when(std[i] == 0, x - mean[i]).otherwise((x - mean[i]) / std[i]),
     )
-    return df.withColumn(out, scaled)
+    return with_stats.withColumn(out, scaled).drop("_mean", "_std")
 
 
 def _fit_frame(rows: DataFrame) -> DataFrame:
