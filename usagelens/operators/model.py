@@ -27,7 +27,7 @@ from usagelens.operators.evaluation import roc_auc
 from usagelens.operators.ranking import global_rank, seeded_hash
 
 
-def test_counts(n_by_label: dict[int, int], test: float) -> dict[int, int]:
+def holdout_counts(n_by_label: dict[int, int], test: float) -> dict[int, int]:
     """Test rows per class: ceil(test * n) in total, shared by largest remainder.
 
     Each class first gets floor(test * n_class); the rows still missing go to the classes
@@ -50,11 +50,11 @@ def stratified_split(enc: DataFrame, test: float = 0.2, seed: int = 42) -> DataF
     """Train / test labels keeping class proportions; which users is fixed by the seed.
 
     Users are ranked within their class by a seeded hash (exact, distributed ranks); the
-    first ``test_counts`` of each class are test. Only the two class sizes reach the
+    first ``holdout_counts`` of each class are test. Only the two class sizes reach the
     driver.
     """
     sizes = {int(r["label"]): int(r["n"]) for r in enc.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted = test_counts(sizes, test)
+    wanted = holdout_counts(sizes, test)
     h = enc.select("person_id", "label", seeded_hash(seed, "person_id").alias("_h"))
     ranked = global_rank(h, ["label"], "_h", ["person_id"], name="_r")
     cut = F.lit(None).cast("long")
@@ -236,5 +236,5 @@ __all__ = [
     "standardize",
     "stratified_folds",
     "stratified_split",
-    "test_counts",
+    "holdout_counts",
 ]
