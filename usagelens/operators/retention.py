@@ -103,25 +103,32 @@ def retention_matrix(retention: DataFrame, max_offset: int = 4) -> DataFrame:
     return wide.select("cohort", *[c for c, o in zip(cols, offsets) if o >= 0], *[c for c, o in zip(cols, offsets) if o < 0])
 
 
-def mom_retention(activity: DataFrame) -> DataFrame:
-    """Share of each month's users also active in the next month present in the data."""
-    months = activity.select("month").distinct()
-    nxt = months.select("month", F.lead("month").over(Window.orderBy("month")).alias("next_month"))
+def mom_retention(activity: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Share of each month's users also active in the next month present in the data.
+
+    With ``keys`` (for example a segment), months and next months are taken within each
+    key group. Months per group are few, so the window over them is small.
+    """
+    k = list(keys)
+    months = activity.select(*k, "month").distinct()
+    nxt = months.select(*k, "month", F.lead("month").over(Window.partitionBy(*k).orderBy("month")).alias("next_month"))
     per_user = activity.select(
+        *k,
         "person_id",
         "month",
-        F.lead("month").over(Window.partitionBy("person_id").orderBy("month")).alias("_user_next"),
+        F.lead("month").over(Window.partitionBy(*k, "person_id").orderBy("month")).alias("_user_next"),
     )
-    joined = per_user.join(nxt, "month")
+    joined = per_user.join(nxt, [*k, "month"])
     out = (
         joined.where(F.col("next_month").isNotNull())
-        .groupBy("month", "next_month")
+        .groupBy(*k, "month", "next_month")
         .agg(
             F.count(F.lit(1)).alias("active_users"),
             F.count_if(F.col("_user_next") == F.col("next_month")).alias("retained_next"),
         )
     )
     return out.select(
+        *k,
         "month",
         "next_month",
         "active_users",
@@ -130,11 +137,19 @@ def mom_retention(activity: DataFrame) -> DataFrame:
     )
 
 
+def _segments(segments: DataFrame) -> DataFrame:
+    return segments.where(F.col("lib").isNotNull() & F.col("os").isNotNull()).select("person_id", "lib", "os")
+
+
+def month_over_month_by_segment(activity: DataFrame, segments: DataFrame) -> DataFrame:
+    """Month-over-month retention within each (lib, os) segment of the usual platform and OS."""
+    return mom_retention(activity.join(_segments(segments), "person_id"), ["lib", "os"])
+
+
 def retention_by_segment(activity: DataFrame, segments: DataFrame, max_offset: int = 4) -> DataFrame:
     """Cohort retention within each (lib, os) segment; offsets from the whole data."""
     offs = _offsets_seen(activity, max_offset)
-    seg = segments.where(F.col("lib").isNotNull() & F.col("os").isNotNull()).select("person_id", "lib", "os")
-    tagged = activity.join(seg, "person_id")
+    tagged = activity.join(_segments(segments), "person_id")
     out = cohort_retention(tagged, max_offset, keys=["lib", "os"], offsets=offs, last_month=F.lit(None))
     return out.drop("observable")
 
