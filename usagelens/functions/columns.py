@@ -38,15 +38,14 @@ def _col(c: str | Column) -> Column:
 def parse_utc(c: str | Column) -> Column:
     """Parse event-time text as UTC; anything outside the accepted forms becomes null.
 
-    The text is first checked against the accepted forms, then normalised to
-    ``YYYY-MM-DD HH:MM:SS[.f]+00:00`` so the result never depends on the session time
-    zone. Impossible dates (month 13, February 30) give null through ``try_cast``.
+    The text is first checked against the accepted forms; a time without a zone gets
+    ``Z`` appended, so the result never depends on the session time zone. The cast
+    reads both separators and both zone spellings itself, and impossible dates (month
+    13, February 30) give null through ``try_cast``.
     """
     text = _col(c)
-    body = F.regexp_replace(F.regexp_replace(text, "T", " "), r"(Z|\+00:00)$", "")
-    return F.when(
-        text.rlike(TIMESTAMP_TEXT_FORM), F.concat(body, F.lit("+00:00")).try_cast("timestamp")
-    )
+    zoned = F.when(text.endswith("Z") | text.endswith("+00:00"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(TIMESTAMP_TEXT_FORM), zoned.try_cast("timestamp"))
 
 
 def clean_text(c: str | Column) -> Column:

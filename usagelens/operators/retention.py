@@ -167,14 +167,35 @@ def first_event_retention(ev: DataFrame, exclude: Sequence[str], max_offset: int
 
 
 def monthly_user_activity(ev: DataFrame) -> DataFrame:
-    """Per person and month: events, event types, sessions, credits, first lib and os."""
-    dated = ev.where(F.col("ts").isNotNull())
+    """Per person and month: events, event types, sessions, credits, first lib and os.
+
+    Sessions are counted in two levels, distinct (person, month, session) first, so a
+    very active person never holds a set of session ids in one aggregation buffer.
+    """
+    dated = ev.where(F.col("ts").isNotNull()).withColumn("month", month_start("ts"))
     order = F.struct("ts", "uuid")
-    return dated.groupBy("person_id", month_start("ts").alias("month")).agg(
+    base = dated.groupBy("person_id", "month").agg(
         F.count(F.lit(1)).alias("events"),
         F.size(F.collect_set("event")).cast("long").alias("event_types"),
-        F.size(F.collect_set("session_id")).cast("long").alias("sessions"),
         F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"),
         F.min_by("lib", F.when(F.col("lib").isNotNull(), order)).alias("first_lib"),
         F.min_by("os", F.when(F.col("os").isNotNull(), order)).alias("first_os"),
     )
+    sessions = (
+        dated.where(F.col("session_id").isNotNull())
+        .groupBy("person_id", "month", "session_id")
+        .agg(F.lit(1).alias("_x"))
+        .groupBy("person_id", "month")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    out = base.join(sessions, ["person_id", "month"], "left")
+    return out.select(
+        "person_id",
+        "month",
+        "events",
+        "event_types",
+        F.coalesce(F.col("sessions"), F.lit(0)).cast("long").alias("sessions"),
+        "credits",
+        "first_lib",
+        "first_os",
+    )
