@@ -95,25 +95,20 @@ def clean_events(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_by_uuid(rows: DataFrame) -> DataFrame:
-    """One row per uuid: the copy with the earliest ``inserted_at``.
-
-    Repeated deliveries carry the same payload, so taking the earliest copy also gives
-    the earliest ingestion time. Should two copies tie on ``inserted_at`` yet differ,
-    the copy with non-null values first (column by column, in canonical order, then the
-    smaller value) wins, so the choice never depends on row order. This is a hash
-    aggregation on ``uuid`` with map-side partial aggregation; uuids are near-unique, so
-    no key is hot.
+    """One row per uuid, each value taken from the copy with the earliest ``inserted_at``.
+
+    Repeated deliveries carry the same payload, so this is the earliest copy. Every column
+    is reduced on its own (its value at the earliest ``inserted_at``; among copies tied
+    on that time, a non-null value first, then the smaller), so a plan that reads only a
+    few canonical columns scans and shuffles only those: the optimizer drops the unused
+    aggregates and prunes their columns from the Parquet scan. It is a hash shuffle on
+    ``uuid`` with map-side partial aggregation; uuids are near-unique, so no key is hot.
     """
     payload = [c for c in rows.columns if c not in ("uuid", "inserted_at")]
-    order = [F.col("inserted_at")]
-    for c in payload:
-        order += [F.col(c).isNull(), F.col(c)]
-    best = F.min_by(F.struct(*payload), F.struct(*order)).alias("_row")
-    return (
-        rows.groupBy("uuid")
-        .agg(best, F.min("inserted_at").alias("inserted_at"))
-        .select("uuid", *[F.col(f"_row.{c}").alias(c) for c in payload], "inserted_at")
-    )
+    picks = [
+        F.min_by(F.col(c), F.struct(F.col("inserted_at"), F.col(c).isNull(), F.col(c))).alias(c) for c in payload
+    ]
+    return rows.groupBy("uuid").agg(*picks, F.min("inserted_at").alias("inserted_at"))
 
 
 def normalize_events(raw: DataFrame) -> DataFrame:

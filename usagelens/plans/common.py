@@ -58,19 +58,18 @@ SELECT uuid,
 FROM telemetry
 """
 
-CANONICAL_EVENTS_SQL = f"""
-SELECT uuid, person_id, distinct_id, created_at, ts, event, lib, os, country, device,
-       session_id, credits, inserted_at
-FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY uuid ORDER BY inserted_at, person_id NULLS LAST, distinct_id NULLS LAST,
-    created_at NULLS LAST, ts NULLS LAST, event NULLS LAST, lib NULLS LAST, os NULLS LAST,
-    country NULLS LAST, device NULLS LAST, session_id NULLS LAST, credits NULLS LAST) AS rn
-  FROM ({CLEANED_EVENTS_SQL}) c
-  WHERE person_id IS NOT NULL
-) d
-WHERE rn = 1
-"""
+_PAYLOAD = ("person_id", "distinct_id", "created_at", "ts", "event", "lib", "os", "country", "device", "session_id", "credits")
+
+
+def _pick_sql(col: str) -> str:
+    return f"first({col} ORDER BY inserted_at, {col} IS NULL, {col}) AS {col}"
+
+
+CANONICAL_EVENTS_SQL = (
+    "SELECT uuid, "
+    + ", ".join(_pick_sql(c) for c in _PAYLOAD)
+    + f", min(inserted_at) AS inserted_at\nFROM ({CLEANED_EVENTS_SQL}) c\nWHERE person_id IS NOT NULL\nGROUP BY uuid\n"
+)
 
 
 def with_events(body: str) -> str:
