@@ -29,3 +29,21 @@ def test_any_order_reruns_and_restart(spark, data_root):
     got_u = spark_frame(INC.users_table(spark, state))
     want_u = spark_frame(user_metrics(normalize_events(raw)))
     assert rows_of(got_u, want_u.columns) == rows_of(want_u, want_u.columns)
+
+
+def test_stops_inside_a_batch(spark, data_root):
+    """A stop after the events were appended, or after the state was written but before
+    the commit, loses and duplicates nothing once the job is restarted."""
+    raw = read_telemetry(spark, f"{data_root}/odd")
+    state = f"{shared_dir(spark)}/test-incremental-{uuid.uuid4().hex}"
+    bounds = INC.batch_bounds(CUTS)
+    first, lo, hi = bounds[0]
+    INC.merge_batch(spark, INC.select_batch(raw, lo, hi), state, f"{first}-1")
+    INC.load_batches(spark, raw, CUTS, state, only=[first], with_users=True)
+    second, lo, hi = bounds[1]
+    fresh, redo = INC.merge_batch(spark, INC.select_batch(raw, lo, hi), state, f"{second}-2")
+    INC.update_users(spark, state, fresh, redo, 2)
+    INC.load_batches(spark, raw, CUTS, state, with_users=True)
+    got_u = spark_frame(INC.users_table(spark, state))
+    want_u = spark_frame(user_metrics(normalize_events(raw)))
+    assert rows_of(got_u, want_u.columns) == rows_of(want_u, want_u.columns)

@@ -3,25 +3,32 @@
 Batches are the export rows between consecutive cut times of ``inserted_at``. Each
 batch is normalised, merged into the event table by uuid, and recorded in a commit log
 (``<state>/_commits``) only after its data is written. A restart skips committed
-batches; rerunning one changes nothing. The user table is kept current by recomputing
-only the persons a batch touched and appending their rows under the batch's sequence
-number; readers take each person's latest row and derive recency from the latest event.
+batches; rerunning one changes nothing. The user table is kept current from mergeable
+per-user state: a batch's new events are aggregated on their own and merged into the
+stored state of the persons they touch, written under the batch's sequence number;
+readers take each person's latest state and derive recency from the latest event.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT, AnalysisConfig
-from usagelens.functions.columns import floor_days, lifecycle_stage, micros_between
+from usagelens.functions.columns import (
+    depth_segment,
+    event_zone,
+    floor_days,
+    lifecycle_stage,
+    micros_between,
+    month_start,
+)
 from usagelens.operators.events import CANONICAL_COLUMNS, clean_events, dedupe_by_uuid
-from usagelens.operators.users import USER_METRICS_COLUMNS, user_metrics
+from usagelens.operators.users import MODAL_COLUMNS, USER_METRICS_COLUMNS
 from usagelens.streaming.merge import append_new, read_if_exists
 
 EVENT_PART = "event_date"
@@ -73,25 +80,46 @@ def events_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return resolved.select(*CANONICAL_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str) -> DataFrame:
-    """Normalise one batch and append its new or earlier rows; return affected persons."""
+def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """Normalise one batch and merge it into the event table.
+
+    Returns (fresh, recompute): ``fresh`` holds the batch rows whose uuid was not in
+    the table before (the increment of every per-user total), and ``recompute`` the
+    persons whose stored event a batch row may displace (a uuid seen before arriving
+    with an earlier ingestion time), whose totals must be rebuilt. Both are written
+    under ``_staging/<key>`` before the table changes; a restart of the same attempt
+    (same key) reuses them, so an append that happened before a stop is not lost.
+    """
+    path = f"{state_dir}/events"
+    staged = f"{state_dir}/_staging/{key}"
+    done_fresh = read_if_exists(spark, f"{staged}/fresh")
+    done_redo = read_if_exists(spark, f"{staged}/recompute")
     cleaned = clean_events(raw_batch).where(F.col("person_id").isNotNull())
     rows = dedupe_by_uuid(cleaned).withColumn(EVENT_PART, F.to_date("ts"))
-    path = f"{state_dir}/events"
-    # Stage the normalised batch so the merge and the person list read one fixed copy.
-    staged = f"{state_dir}/_staging/{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
+    if done_fresh is not None and done_redo is not None:
+        append_new(spark, spark.read.parquet(f"{staged}/rows"), path, ["uuid"], EVENT_PART, "inserted_at")
+        return done_fresh, done_redo
+    rows.write.mode("overwrite").parquet(f"{staged}/rows")
+    rows = spark.read.parquet(f"{staged}/rows")
     before = read_if_exists(spark, path)
-    persons = rows.select("person_id")
-    if before is not None:
-        # Persons whose event a batch row may displace (a uuid seen before) are touched too.
-        replaced = before.join(rows.select("uuid"), "uuid", "left_semi").select("person_id")
-        persons = persons.unionByName(replaced)
-    persons = persons.distinct()
-    persons.write.mode("errorifexists").parquet(f"{staged}_persons")
+    if before is None:
+        fresh = rows
+        recompute = rows.select("person_id").where(F.lit(False))
+    else:
+        seen = before.join(rows.select("uuid"), "uuid", "left_semi")
+        fresh = rows.join(seen.select("uuid").distinct(), "uuid", "left_anti")
+        earlier = rows.join(seen.groupBy("uuid").agg(F.min("inserted_at").alias("_have")), "uuid").where(
+            F.col("inserted_at") < F.col("_have")
+        )
+        recompute = (
+            earlier.select("person_id")
+            .unionByName(seen.join(earlier.select("uuid"), "uuid", "left_semi").select("person_id"))
+            .distinct()
+        )
+    recompute.write.mode("overwrite").parquet(f"{staged}/recompute")
+    fresh.write.mode("overwrite").parquet(f"{staged}/fresh")
     append_new(spark, rows, path, ["uuid"], EVENT_PART, "inserted_at")
-    return spark.read.parquet(f"{staged}_persons")
+    return spark.read.parquet(f"{staged}/fresh"), spark.read.parquet(f"{staged}/recompute")
 
 
 def load_batches(
@@ -113,33 +141,165 @@ def load_batches(
             continue
         if batch_id in done and not rerun:
             continue
-        persons = merge_batch(spark, select_batch(raw, lo, hi), state_dir)
         seq = max(done.values(), default=0) + 1
+        fresh, recompute = merge_batch(spark, select_batch(raw, lo, hi), state_dir, f"{batch_id}-{seq}")
         if with_users:
-            update_users(spark, state_dir, persons, seq, cfg)
+            update_users(spark, state_dir, fresh, recompute, seq, cfg)
         log.commit(batch_id, seq)
         done[batch_id] = seq
         applied.append(batch_id)
     return applied
 
 
-def update_users(spark: SparkSession, state_dir: str, persons: DataFrame, seq: int, cfg: AnalysisConfig = DEFAULT) -> None:
-    """Recompute the touched persons from the merged events and append them as ``seq``."""
-    ev = events_table(spark, state_dir)
-    touched = ev.join(persons, "person_id", "left_semi")
-    fresh = user_metrics(touched, cfg).drop("days_since_last", "lifecycle_stage").withColumn("seq", F.lit(seq))
-    fresh.write.mode("overwrite").parquet(f"{state_dir}/users/seq={seq}")
+# ---------------------------------------------------------------------------------------
+# Mergeable per-user state. Totals, extremes and small sets merge by sum, least/greatest
+# and union; the usual attributes keep a count per (person, attribute, value).
+
+STATE_COLUMNS = (
+    "total_events",
+    "events",
+    "first_seen",
+    "last_seen",
+    "credits",
+    "months",
+    "signup_dt",
+    "first_signal_ts",
+    "zones",
+)
+
+
+def user_state(ev: DataFrame, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    signal = F.col("event").isin(*cfg.signal_events)
+    return ev.groupBy("person_id").agg(
+        F.count(F.lit(1)).alias("total_events"),
+        F.collect_set("event").alias("events"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.sum("credits").alias("credits"),
+        F.collect_set(month_start("ts")).alias("months"),
+        F.min("created_at").alias("signup_dt"),
+        F.min(F.when(signal, F.col("ts"))).alias("first_signal_ts"),
+        F.collect_set(event_zone("event", cfg.zones)).alias("zones"),
+    )
+
+
+def value_counts(ev: DataFrame) -> DataFrame:
+    """(person_id, attribute, value, n) for the non-null usual-attribute values."""
+    long = ev.select(
+        "person_id",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).alias("value")) for c in MODAL_COLUMNS])).alias("kv"),
+    ).select("person_id", "kv.attribute", "kv.value")
+    return long.where(F.col("value").isNotNull()).groupBy("person_id", "attribute", "value").agg(F.count(F.lit(1)).alias("n"))
+
 
+def merge_state(old: DataFrame, inc: DataFrame) -> DataFrame:
+    """Combine stored state with a batch increment, person by person (full outer)."""
+    o = old.select("person_id", *[F.col(c).alias(f"o_{c}") for c in STATE_COLUMNS])
+    i = inc.select("person_id", *[F.col(c).alias(f"i_{c}") for c in STATE_COLUMNS])
+    j = o.join(i, "person_id", "full_outer")
 
-def users_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Current user table: each person's latest row, recency from the latest event merged."""
-    stored = read_if_exists(spark, f"{state_dir}/users")
+    def both(c, fn):
+        return F.when(F.col(f"o_{c}").isNull(), F.col(f"i_{c}")).when(F.col(f"i_{c}").isNull(), F.col(f"o_{c}")).otherwise(fn(F.col(f"o_{c}"), F.col(f"i_{c}")))
+
+    return j.select(
+        "person_id",
+        both("total_events", lambda a, b: a + b).alias("total_events"),
+        both("events", F.array_union).alias("events"),
+        F.least("o_first_seen", "i_first_seen").alias("first_seen"),
+        F.greatest("o_last_seen", "i_last_seen").alias("last_seen"),
+        both("credits", lambda a, b: a + b).alias("credits"),
+        both("months", F.array_union).alias("months"),
+        F.least("o_signup_dt", "i_signup_dt").alias("signup_dt"),
+        F.least("o_first_signal_ts", "i_first_signal_ts").alias("first_signal_ts"),
+        both("zones", F.array_union).alias("zones"),
+    )
+
+
+def _latest(stored: DataFrame, keys, persons: DataFrame | None = None) -> DataFrame:
+    if persons is not None:
+        stored = stored.join(persons, "person_id", "left_semi")
+    rest = [c for c in stored.columns if c not in (*keys, "seq")]
+    best = stored.groupBy(*keys).agg(F.max_by(F.struct(*rest), "seq").alias("r"))
+    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest])
+
+
+def update_users(
+    spark: SparkSession, state_dir: str, fresh: DataFrame, recompute: DataFrame, seq: int, cfg: AnalysisConfig = DEFAULT
+) -> None:
+    """Merge the batch's new events into the per-user state and write the changed rows.
+
+    Only persons with new events are touched, and only their stored state is read; the
+    persons in ``recompute`` are rebuilt from the merged event table instead.
+    """
+    state_path, counts_path = f"{state_dir}/user_state", f"{state_dir}/user_values"
+    touched = fresh.select("person_id").distinct()
+    inc = user_state(fresh, cfg)
+    inc_counts = value_counts(fresh)
+    # State written by an interrupted attempt of this same sequence number is ignored.
+    stored = read_if_exists(spark, state_path)
+    stored = stored.where(F.col("seq") < seq) if stored is not None else None
+    stored_counts = read_if_exists(spark, counts_path)
+    stored_counts = stored_counts.where(F.col("seq") < seq) if stored_counts is not None else None
+    if stored is not None:
+        merged = merge_state(_latest(stored, ["person_id"], touched), inc)
+    else:
+        merged = inc
+    if stored_counts is not None:
+        old = _latest(stored_counts, ["person_id", "attribute", "value"], touched)
+        counts = old.join(inc_counts.withColumnRenamed("n", "_inc"), ["person_id", "attribute", "value"], "full_outer").select(
+            "person_id", "attribute", "value", (F.coalesce("n", F.lit(0)) + F.coalesce("_inc", F.lit(0))).alias("n")
+        )
+    else:
+        counts = inc_counts
+    redo = recompute.distinct()
+    if redo.limit(1).count() > 0:
+        ev = events_table(spark, state_dir).join(redo, "person_id", "left_semi")
+        merged = merged.join(redo, "person_id", "left_anti").unionByName(user_state(ev, cfg))
+        counts = counts.join(redo, "person_id", "left_anti").unionByName(value_counts(ev))
+        # A rebuilt person's attribute values that no longer occur are written as zero.
+        if stored_counts is not None:
+            gone = _latest(stored_counts, ["person_id", "attribute", "value"], redo).join(
+                value_counts(ev), ["person_id", "attribute", "value"], "left_anti"
+            )
+            counts = counts.unionByName(gone.withColumn("n", F.lit(0).cast("long")))
+    merged.withColumn("seq", F.lit(seq)).write.mode("overwrite").parquet(f"{state_path}/seq={seq}")
+    counts.withColumn("seq", F.lit(seq)).write.mode("overwrite").parquet(f"{counts_path}/seq={seq}")
+
+
+def users_table(spark: SparkSession, state_dir: str, cfg: AnalysisConfig = DEFAULT) -> DataFrame | None:
+    """Current user table from the merged state; recency is measured from the latest event."""
+    stored = read_if_exists(spark, f"{state_dir}/user_state")
     if stored is None:
         return None
-    latest = stored.groupBy("person_id").agg(F.max_by(F.struct(*[c for c in stored.columns if c != "person_id"]), "seq").alias("r"))
-    cols = [c for c in stored.columns if c not in ("person_id", "seq")]
-    users = latest.select("person_id", *[F.col(f"r.{c}").alias(c) for c in cols])
+    state = _latest(stored, ["person_id"])
+    counts = _latest(spark.read.parquet(f"{state_dir}/user_values"), ["person_id", "attribute", "value"])
+    usual = (
+        counts.where(F.col("n") > 0)
+        .groupBy("person_id")
+        .pivot("attribute", list(MODAL_COLUMNS))
+        .agg(F.min_by("value", F.struct(-F.col("n"), F.col("value"))))
+    )
+    users = state.join(usual, "person_id", "left")
+    act = micros_between("first_signal_ts", "signup_dt")
+    users = users.select(
+        "person_id",
+        "total_events",
+        F.size("events").cast("long").alias("distinct_events"),
+        "first_seen",
+        "last_seen",
+        F.coalesce(F.col("credits"), F.lit(0.0)).alias("total_credits"),
+        F.size("months").cast("long").alias("active_months"),
+        "signup_dt",
+        F.col("first_seen").alias("first_event_ts"),
+        F.size("zones").cast("long").alias("depth_score"),
+        *MODAL_COLUMNS,
+        F.when(act <= cfg.window_micros, 1).otherwise(0).cast("int").alias("activated"),
+        depth_segment(F.size("zones")).alias("depth_segment"),
+        floor_days(micros_between("last_seen", "first_seen")).alias("days_active_span"),
+        F.date_format("signup_dt", "yyyy-MM").alias("signup_cohort"),
+    )
     as_of = users.select(F.max("last_seen")).scalar()
     days = floor_days(micros_between(as_of, F.col("last_seen")))
     users = users.withColumn("days_since_last", days).withColumn("lifecycle_stage", lifecycle_stage("days_since_last"))
     return users.select(*USER_METRICS_COLUMNS)
+
