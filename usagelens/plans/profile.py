@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from usagelens.operators import ingest as I
 from usagelens.operators import profile as P
 from usagelens.plans.common import canonical_events, raw_telemetry, sql_ts, with_events
