@@ -1,10 +1,13 @@
 """Streaming daily active users and events, accepting events up to 30 days late.
 
-Each micro-batch keeps events whose ingestion is at most ``max_delay_days`` after their
-event time, appends the (day, person) and (day, uuid) pairs not seen before to two
-pair tables partitioned by day (see ``merge``), and recounts only the days it touched
-from those tables, writing the new counts under its batch id. A day that receives late
-events is thus updated; readers take each day's latest counts.
+Each micro-batch is cleaned like the canonical event table and reduced to one row per
+uuid (so copies of a uuid that disagree count once, as their canonical copy). It keeps
+events whose ingestion is at most ``max_delay_days`` after their event time, drops uuids
+already stored for the days it touches, appends the rest to a (day, uuid, person) table
+and their (day, person) pairs not seen before to a second table, both partitioned by
+day (see ``merge``), and recounts only the days it touched, writing the new counts
+under its batch id. A day that receives late events is thus updated; readers take each
+day's latest counts.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DAY_MICROS
 from usagelens.functions.columns import micros_between
-from usagelens.operators.events import clean_events
+from usagelens.operators.events import clean_events, dedupe_by_uuid
 from usagelens.session import ensure_utc
 from usagelens.streaming.ingest import telemetry_stream
 from usagelens.streaming.merge import append_new, read_if_exists
@@ -26,15 +29,28 @@ def run_daily_active_stream(
     ensure_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_events(batch).where(F.col("person_id").isNotNull() & F.col("ts").isNotNull())
-        ok = cleaned.where(micros_between("inserted_at", "ts") <= max_delay_days * DAY_MICROS)
-        dated = ok.select(F.to_date("ts").alias("day"), "person_id", "uuid").persist()
-        append_new(spark, dated.select("day", "person_id").distinct(), f"{out}/people", ["day", "person_id"], "day")
-        append_new(spark, dated.select("day", "uuid").distinct(), f"{out}/uuids", ["day", "uuid"], "day")
+        cleaned = clean_events(batch).where(F.col("person_id").isNotNull())
+        canonical = dedupe_by_uuid(cleaned.select("uuid", "person_id", "ts", "inserted_at"))
+        ok = canonical.where(
+            F.col("ts").isNotNull() & (micros_between("inserted_at", "ts") <= max_delay_days * DAY_MICROS)
+        )
+        dated = ok.select(F.to_date("ts").alias("day"), "uuid", "person_id").persist()
         days = [r[0] for r in dated.select("day").distinct().collect()]
-        dated.unpersist()
         if not days:
+            dated.unpersist()
             return
+        stored = read_if_exists(spark, f"{out}/uuids")
+        new = dated
+        if stored is not None:
+            seen = stored.where(F.col("day").isin(*days)).select("day", "uuid")
+            new = dated.join(seen, ["day", "uuid"], "left_anti")
+        new = new.persist()
+        # People first: a replay after a stop between the two writes then finds its
+        # uuids still new and its person pairs already stored, so nothing is lost.
+        append_new(spark, new.select("day", "person_id").distinct(), f"{out}/people", ["day", "person_id"], "day")
+        new.write.mode("append").partitionBy("day").parquet(f"{out}/uuids")
+        new.unpersist()
+        dated.unpersist()
         people = spark.read.parquet(f"{out}/people").where(F.col("day").isin(*days))
         uuids = spark.read.parquet(f"{out}/uuids").where(F.col("day").isin(*days))
         counts = (
