@@ -274,3 +274,29 @@ __all__ = [
     "top_paths",
     "zone_adoption",
 ]
+
+
+def session_length_by_stickiness(ev: DataFrame, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Session length (first to last event of a session id) of returning against one-week users.
+
+    Sessions are one grouped pass over (person, session) with fixed-width minimum and
+    maximum times, merged map-side; each session then takes its person's tier from the
+    per-user aggregate by a join on person_id (a hot person's sessions, not events,
+    meet there). The median is exact, by distributed running totals.
+    """
+    sessions = (
+        ev.where(F.col("session_id").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("person_id", "session_id")
+        .agg((micros_between(F.max("ts"), F.min("ts")) / F.lit(60_000_000.0)).alias("minutes"))
+    )
+    tiers = user_aggregates(ev, cfg).select(
+        "person_id", F.when(F.col("sticky") == 1, F.lit("returning")).otherwise(F.lit("one_week")).alias("tier")
+    )
+    tiered = sessions.join(tiers, "person_id")
+    stats = tiered.groupBy("tier").agg(
+        F.count_distinct("person_id").alias("users"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("minutes").alias("mean_minutes"),
+    )
+    med = quantile_column(exact_quantiles(tiered, ["tier"], "minutes", [0.5]), ["tier"], 0.5, "median_minutes")
+    return stats.join(med, "tier").select("tier", "users", "sessions", "mean_minutes", "median_minutes")

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.config import DEPTH_SEGMENTS
-from usagelens.functions.columns import segment_order
+from usagelens.config import DEFAULT, DEPTH_SEGMENTS, AnalysisConfig
+from usagelens.functions.columns import micros_between, segment_order
 from usagelens.operators.ranking import exact_quantiles, quantile_column
 
 
@@ -174,3 +174,35 @@ def depth_by_lifecycle(users: DataFrame) -> DataFrame:
         F.col("_p")[2].alias("q3"),
         "max",
     )
+
+
+def activation_funnel_by_cohort(ev: DataFrame, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Per sign-up cohort and signal event: users whose first such event came within the window.
+
+    A user reaches a signal event when their earliest event of that name is at most the
+    activation window after sign-up (earliest ``created_at``), the rule that makes a
+    user activated, so a cohort's activated users are those reaching any of them. One
+    grouped pass per person keeps the earliest time of each signal event (fixed-width
+    minimums merged map-side, so a very active person costs one partial row per task);
+    each person's row is exploded over the short signal list and counted per
+    (cohort, event). Every cohort lists every signal event, with 0 when none reached it.
+    """
+    signals = list(cfg.signal_events)
+    firsts = ev.groupBy("person_id").agg(
+        F.min("created_at").alias("signup_dt"),
+        *[F.min(F.when(F.col("event") == e, F.col("ts"))).alias(f"_first{i}") for i, e in enumerate(signals)],
+    )
+    within = [
+        F.coalesce(micros_between(f"_first{i}", "signup_dt") <= F.lit(cfg.window_micros), F.lit(False))
+        for i in range(len(signals))
+    ]
+    steps = F.array(*[F.struct(F.lit(e).alias("event"), within[i].alias("reached")) for i, e in enumerate(signals)])
+    per_step = firsts.where(F.col("signup_dt").isNotNull()).select(
+        F.date_format("signup_dt", "yyyy-MM").alias("signup_cohort"), F.explode(steps).alias("s")
+    )
+    counts = per_step.groupBy("signup_cohort", F.col("s.event").alias("event")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("s.reached").alias("reached")
+    )
+    return counts.select(
+        "signup_cohort", "event", "users", "reached", F.try_divide(100.0 * F.col("reached"), F.col("users")).alias("reach_rate")
+    )

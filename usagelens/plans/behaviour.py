@@ -26,6 +26,10 @@ def post_window_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.post_window_top_events(canonical_events(spark, data_dir))
 
 
+def session_length_by_stickiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.session_length_by_stickiness(canonical_events(spark, data_dir))
+
+
 def time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.time_to_activation(canonical_events(spark, data_dir))
 
@@ -245,3 +249,12 @@ SELECT s1.event, s1.users AS p1, coalesce(s2.users, 0) AS p2, coalesce(s3.users,
 FROM (SELECT * FROM steps WHERE step = 1) s1
 LEFT JOIN (SELECT * FROM steps WHERE step = 2) s2 USING (event)
 LEFT JOIN (SELECT * FROM steps WHERE step = 3) s3 USING (event)""")
+
+SESSION_LENGTH_BY_STICKINESS_SQL = _b("""
+, sl AS (SELECT person_id, session_id, (epoch_us(max(ts)) - epoch_us(min(ts))) / 60000000.0 AS minutes
+         FROM ev WHERE session_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT CASE WHEN sm.sticky = 1 THEN 'returning' ELSE 'one_week' END AS tier,
+       count(DISTINCT sl.person_id) AS users, count(*) AS sessions,
+       avg(sl.minutes) AS mean_minutes, quantile_cont(sl.minutes, 0.5) AS median_minutes
+FROM sl JOIN sm USING (person_id)
+GROUP BY 1""")

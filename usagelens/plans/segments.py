@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import segments as S
-from usagelens.plans.users import user_metrics_table, with_users
+from usagelens.plans.common import canonical_events, with_events
+from usagelens.plans.users import SIGNAL_EVENTS_SQL, user_metrics_table, with_users
 
 
 def activation_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +58,10 @@ def depth_by_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
+def activation_funnel_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.activation_funnel_by_cohort(canonical_events(spark, data_dir))
+
+
 # Reference SQL (DuckDB over the view ``telemetry``).
 
 
@@ -127,3 +132,15 @@ SELECT lifecycle_stage, count(*) AS users, CAST(min(depth_score) AS DOUBLE) AS m
        quantile_cont(depth_score, 0.25) AS q1, quantile_cont(depth_score, 0.5) AS median,
        quantile_cont(depth_score, 0.75) AS q3, CAST(max(depth_score) AS DOUBLE) AS max
 FROM um WHERE lifecycle_stage IS NOT NULL GROUP BY lifecycle_stage""")
+
+ACTIVATION_FUNNEL_BY_COHORT_SQL = with_events(f"""
+, pf AS (SELECT person_id, min(created_at) AS signup_dt FROM ev GROUP BY person_id)
+, fe AS (SELECT person_id, event, min(ts) AS t FROM ev WHERE event IN {SIGNAL_EVENTS_SQL} GROUP BY 1, 2)
+, ps AS (SELECT person_id, signup_dt, unnest(list_value{SIGNAL_EVENTS_SQL}) AS event
+         FROM pf WHERE signup_dt IS NOT NULL)
+SELECT strftime(ps.signup_dt, '%Y-%m') AS signup_cohort, ps.event, count(*) AS users,
+       count(CASE WHEN epoch_us(fe.t) - epoch_us(ps.signup_dt) <= 604800000000 THEN 1 END) AS reached,
+       100.0 * count(CASE WHEN epoch_us(fe.t) - epoch_us(ps.signup_dt) <= 604800000000 THEN 1 END) / count(*)
+         AS reach_rate
+FROM ps LEFT JOIN fe ON fe.person_id = ps.person_id AND fe.event = ps.event
+GROUP BY 1, 2""")
