@@ -45,6 +45,12 @@ def first_event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.first_event_retention(canonical_events(spark, data_dir), SYSTEM_EVENTS)
 
 
+def retention_by_segment_first_event(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention per (lib, os) segment, cohorts set by the first real product event."""
+    ev = canonical_events(spark, data_dir)
+    return R.retention_by_segment(R.first_event_cohorts(ev, SYSTEM_EVENTS), U.modal_attributes(ev))
+
+
 def monthly_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_user_activity(canonical_events(spark, data_dir))
 
@@ -124,7 +130,8 @@ LEFT JOIN ua n ON n.person_id = a.person_id AND n.month = m.next_month
 WHERE m.next_month IS NOT NULL
 GROUP BY m.month, m.next_month""")
 
-FIRST_EVENT_RETENTION_SQL = with_events("""
+# (person, month) activity as ``ua``, the cohort being the month of the first real event.
+FIRST_EVENT_ACTIVITY_CTE = """
 , real AS (SELECT person_id, CAST(date_trunc('month', ts) AS DATE) AS month FROM ev
            WHERE ts IS NOT NULL AND event NOT IN ('$pageview', '$pageleave', '$autocapture',
                                                   '$identify', 'sign_in', 'sign_up'))
@@ -133,7 +140,9 @@ FIRST_EVENT_RETENTION_SQL = with_events("""
 , ua AS (SELECT person_id, month, cohort,
                 CAST(12 * (year(month) - year(cohort)) + month(month) - month(cohort) AS INTEGER)
                   AS months_since_signup FROM fe)
-""" + _retention_body("ua", with_observable=False))
+"""
+
+FIRST_EVENT_RETENTION_SQL = with_events(FIRST_EVENT_ACTIVITY_CTE + _retention_body("ua", with_observable=False))
 
 MONTHLY_USER_ACTIVITY_SQL = with_events("""
 , d AS (SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month FROM ev WHERE ts IS NOT NULL)
@@ -161,7 +170,8 @@ LEFT JOIN t n ON n.lib = a.lib AND n.os = a.os AND n.person_id = a.person_id AND
 WHERE m.next_month IS NOT NULL
 GROUP BY m.lib, m.os, m.month, m.next_month""")
 
-RETENTION_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + """
+# Cohort grid per (lib, os) segment over the activity ``ua`` and the user table ``um``.
+SEGMENT_RETENTION_BODY = """
 , seg AS (SELECT person_id, lib, os FROM um WHERE lib IS NOT NULL AND os IS NOT NULL)
 , t AS (SELECT seg.lib, seg.os, ua.* FROM ua JOIN seg USING (person_id))
 , offs AS (SELECT DISTINCT months_since_signup AS "offset" FROM ua WHERE months_since_signup <= 4)
@@ -172,4 +182,8 @@ RETENTION_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + """
 SELECT g.lib, g.os, g.cohort, CAST(g."offset" AS INTEGER) AS "offset",
        coalesce(sizes.size, 0) AS cohort_size, coalesce(cells.n, 0) AS active_users,
        CASE WHEN coalesce(sizes.size, 0) > 0 THEN 100.0 * coalesce(cells.n, 0) / sizes.size END AS retention_pct
-FROM g LEFT JOIN cells USING (lib, os, cohort, "offset") LEFT JOIN sizes USING (lib, os, cohort)""")
+FROM g LEFT JOIN cells USING (lib, os, cohort, "offset") LEFT JOIN sizes USING (lib, os, cohort)"""
+
+RETENTION_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + SEGMENT_RETENTION_BODY)
+
+RETENTION_BY_SEGMENT_FIRST_EVENT_SQL = with_users(FIRST_EVENT_ACTIVITY_CTE + SEGMENT_RETENTION_BODY)
