@@ -101,14 +101,17 @@ def dedupe_by_uuid(rows: DataFrame) -> DataFrame:
     is reduced on its own (its value at the earliest ``inserted_at``; among copies tied
     on that time, a non-null value first, then the smaller), so a plan that reads only a
     few canonical columns scans and shuffles only those: the optimizer drops the unused
-    aggregates and prunes their columns from the Parquet scan. It is a hash shuffle on
-    ``uuid`` with map-side partial aggregation; uuids are near-unique, so no key is hot.
+    aggregates and prunes their columns from the Parquet scan. It is one hash shuffle on
+    ``uuid``; uuids are near-unique, so no key is hot. The rows are repartitioned by uuid
+    before grouping, so the sort-based aggregation (its buffers hold text) runs once,
+    after the shuffle: a map-side combine would sort every map output to merge the
+    rare copies (about 2% of rows), which costs more than shuffling them.
     """
     payload = [c for c in rows.columns if c not in ("uuid", "inserted_at")]
     picks = [
         F.min_by(F.col(c), F.struct(F.col("inserted_at"), F.col(c).isNull(), F.col(c))).alias(c) for c in payload
     ]
-    return rows.groupBy("uuid").agg(*picks, F.min("inserted_at").alias("inserted_at"))
+    return rows.repartition("uuid").groupBy("uuid").agg(*picks, F.min("inserted_at").alias("inserted_at"))
 
 
 def normalize_events(raw: DataFrame) -> DataFrame:
