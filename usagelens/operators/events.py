@@ -148,17 +148,46 @@ def signup_anchor(ev: DataFrame) -> DataFrame:
     return ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt"))
 
 
-def with_signup(ev: DataFrame) -> DataFrame:
+# Persons with more events than HOT_PERSON_ROWS are joined in SALTS pieces; at most
+# MAX_HOT_PERSONS of the largest are treated so, which bounds the broadcast list.
+HOT_PERSON_ROWS = 1_000_000
+SALTS = 64
+MAX_HOT_PERSONS = 10_000
+
+
+def with_signup(ev: DataFrame, hot_rows: int = HOT_PERSON_ROWS, salts: int = SALTS) -> DataFrame:
     """Events with their person's ``signup_dt`` and exact offset in microseconds.
 
     The per-person anchor is aggregated first (map-side partial aggregation makes a hot
-    person cheap) and joined back on ``person_id``; adaptive execution splits the
-    partitions of a person that holds a large share of all events.
+    person cheap) and joined back on ``person_id``. Callers mostly group or rank the
+    result by person, which keeps adaptive execution from splitting a skewed join
+    partition, so hot persons are salted here: the same aggregate counts each person's
+    events, the largest persons above ``hot_rows`` (at most ``MAX_HOT_PERSONS``, a
+    bounded broadcast) spread their events over ``salts`` join keys by a hash of the
+    uuid, and the anchor row of every person above ``hot_rows`` is repeated once per
+    salt. Every event still meets exactly one anchor row, and the join output is
+    partitioned by (person, salt), so a later per-person step shuffles again with a
+    map-side partial aggregation or limit.
     """
-    anchor = signup_anchor(ev)
-    return ev.join(anchor, "person_id", "left").withColumn(
-        "offset_us", micros_between("ts", "signup_dt")
+    anchor = ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt"), F.count(F.lit(1)).alias("_n"))
+    hot = F.broadcast(
+        anchor.where(F.col("_n") > hot_rows)
+        .orderBy(F.col("_n").desc(), F.col("person_id"))
+        .limit(MAX_HOT_PERSONS)
+        .select("person_id", F.lit(True).alias("_hot"))
+    )
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    events = (
+        ev.join(hot, "person_id", "left")
+        .withColumn("_salt", F.when(is_hot, F.pmod(F.xxhash64("uuid"), F.lit(salts))).otherwise(F.lit(0)))
+        .drop("_hot")
     )
+    # Every person above the threshold gets all salts, listed or not: an unlisted one
+    # keeps salt 0 on its events, which meets exactly one of its copies.
+    pieces = F.when(F.col("_n") > hot_rows, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    anchors = anchor.select("person_id", "signup_dt", F.explode(pieces.cast("array<bigint>")).alias("_salt"))
+    joined = events.join(anchors, ["person_id", "_salt"], "left").drop("_salt")
+    return joined.withColumn("offset_us", micros_between("ts", "signup_dt"))
 
 
 def days_from_signup(ev: DataFrame) -> DataFrame:
