@@ -93,12 +93,15 @@ def retention_matrix(retention: DataFrame, max_offset: int = 4) -> DataFrame:
     negatives = retention.where(F.col("offset") < 0).select(F.sort_array(F.collect_set("offset"))).first()[0]
     offsets = sorted(negatives or []) + list(range(0, max_offset + 1))
     names = {o: (f"mneg{-o}" if o < 0 else f"m{o}") for o in offsets}
-    wide = retention.groupBy("cohort").pivot("offset", offsets).agg(F.first("retention_pct"))
-    sizes = retention.groupBy("cohort").agg(F.max("cohort_size").alias("_size"))
-    wide = wide.join(sizes, "cohort")
+    # One conditional aggregate per known offset: a single pass per cohort, no pivot
+    # discovery and no join back to the cohort sizes.
+    wide = retention.groupBy("cohort").agg(
+        F.max("cohort_size").alias("_size"),
+        *[F.max(F.when(F.col("offset") == o, F.col("retention_pct"))).alias(f"_o{i}") for i, o in enumerate(offsets)],
+    )
     cols = [
-        F.when(F.col("_size") > 0, F.coalesce(F.col(f"`{o}`"), F.lit(0.0))).cast("double").alias(names[o])
-        for o in offsets
+        F.when(F.col("_size") > 0, F.coalesce(F.col(f"_o{i}"), F.lit(0.0))).cast("double").alias(names[o])
+        for i, o in enumerate(offsets)
     ]
     return wide.select("cohort", *[c for c, o in zip(cols, offsets) if o >= 0], *[c for c, o in zip(cols, offsets) if o < 0])
 
