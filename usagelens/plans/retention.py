@@ -101,11 +101,12 @@ LEFT JOIN sizes ON sizes.cohort = g.cohort"""
 
 COHORT_RETENTION_SQL = with_events(ACTIVITY_CTE + _retention_body("ua"))
 
+
 def _matrix_sql() -> str:
     body = _retention_body("ua")
     ctes, select = body.split("\nSELECT g.cohort", 1)
     # Offsets of -1 are the only negative ones the data can hold (events at most a few
-    # days before sign-up), so the reference names mneg1 explicitly.
+    # days before sign-up), so this SQL names mneg1 explicitly.
     cols = ",\n".join(
         f"  CASE WHEN max(cohort_size) > 0 THEN coalesce(max(CASE WHEN \"offset\" = {k} "
         f"THEN retention_pct END), 0) END AS {'mneg1' if k < 0 else f'm{k}'}"
