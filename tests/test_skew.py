@@ -17,10 +17,12 @@ def test_salted_join_equals_plain_join(spark, data_root):
     busiest = per_person.agg(F.max("count")).first()[0]
     threshold = max(1, busiest // 4)
     assert per_person.where(F.col("count") > threshold).count() >= 1
-    salted = with_signup(ev, hot_rows=threshold, salts=7)
+    salted = with_signup(ev, hot_rows=threshold)
+    capped = with_signup(ev, hot_rows=threshold, max_salts=2)
     plain = ev.join(
         ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt")), "person_id", "left"
     ).withColumn("offset_us", F.unix_micros("ts") - F.unix_micros("signup_dt"))
     assert salted.count() == ev.count()
     assert _rows(salted) == _rows(plain)
     assert salted.columns == plain.columns
+    assert _rows(capped) == _rows(plain)
