@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 _SEED = np.random.Generator(np.random.PCG64(20240229))
 _BYTE_CODES = _SEED.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-_BYTE_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
+_FOLDED_CODES = _BYTE_CODES.copy()
+_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]  # A-Z count as a-z
 _LAG_CODES = _SEED.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
@@ -85,8 +86,9 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
-    """Find and hash the words of every text; A-Z hash like a-z."""
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True) -> Words:
+    """Find and hash the words of every text; with ``fold``, A-Z hash like a-z."""
+    codes = _FOLDED_CODES if fold else _BYTE_CODES
     buffer, offsets = text_buffer(texts)
     inside = word_bytes[buffer]
     opens = inside.copy()
@@ -105,7 +107,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
         low, high = start[at], end[to - 1]
         up, down = _powers_to(int(high - low) + 1)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[buffer[low:high]] * up[: high - low], out=sums[1:])
+        np.cumsum(codes[buffer[low:high]] * up[: high - low], out=sums[1:])
         hashes[at:to] = (sums[end[at:to] - low] - sums[start[at:to] - low]) * down[start[at:to] - low]
         at = to
     return Words(buffer, offsets, start, end, mix(hashes), np.searchsorted(start, offsets))
@@ -134,6 +136,28 @@ def shingles(words: Words, size: int, short: bool = False) -> tuple[np.ndarray,
     return mix(sums[at]), first
 
 
+def per_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of ``values`` over each text's part, which begins at ``first``."""
+    out = np.zeros(len(first) - 1, np.int64)
+    filled = np.diff(first) > 0
+    if filled.any():
+        out[filled] = np.add.reduceat(values, first[:-1][filled], dtype=np.int64)
+    return out
+
+
+def repeated_words(words: Words, size: int) -> np.ndarray:
+    """How many words of each text lie in a ``size``-word window that the text holds twice or more."""
+    hashes, first = shingles(words, size)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    _, which, times = np.unique(hashes + mix(text.astype(np.uint64) + np.uint64(1)), return_inverse=True, return_counts=True)
+    again = np.flatnonzero(times[which] > 1)
+    at = again + (words.first[:-1] - first[:-1])[text[again]]
+    covered = np.zeros(len(words.hash), np.uint8)
+    for lag in range(size):
+        covered[at + lag] = 1
+    return per_text(covered, words.first)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], text: str, most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``most_bytes`` of text, or a single longer row."""
     for batch in batches:
