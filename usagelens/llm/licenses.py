@@ -74,7 +74,7 @@ def license_scan(documents: DataFrame) -> DataFrame:
         .select("doc_id", F.posexplode(F.concat(pairs, F.array(F.lit(0).cast("long")))).alias("at", "pair"))
     )
     diagonals = (
-        places.join(_templates(documents.sparkSession), "pair")
+        places.join(F.broadcast(_templates(documents.sparkSession)), "pair")
         .groupBy("doc_id", "template", "label", "votes", "phrase", F.expr("at - place").alias("start"))
         .agg(F.count("*").alias("found"))
     )
