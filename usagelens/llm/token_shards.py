@@ -26,7 +26,7 @@ from usagelens.llm.words import pieces, text_buffer
 
 SHARD_TOKENS = 2_000_000  # a shard ends with the document that reaches this size
 END_OF_DOCUMENT = 1
-KNOWN_WORDS = 1_000_000  # encoded words that a Python process remembers
+KNOWN_WORDS = 1_500_000  # encoded words that a Python process remembers
 VOCABULARY = "word_bpe_49k.json"
 
 _POPCOUNT = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -51,7 +51,7 @@ class WaveletMatrix:
         for bit in reversed(range(width)):
             ones = (rest >> bit & 1).astype(bool)
             planes.append(np.packbits(ones))
-            rest = np.concatenate([rest[~ones], rest[ones]])
+            rest = np.concatenate([np.compress(~ones, rest), np.compress(ones, rest)])
         return cls(len(ids), planes)
 
     def _rank(self, level: int, to: int) -> int:
@@ -110,8 +110,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
             ones = np.unpackbits(plane, count=self.size).view(bool)
             whole = np.empty_like(out)
-            whole[~ones] = out[:zeros]
-            whole[ones] = out[zeros:] | out.dtype.type(1 << bit)
+            whole[np.flatnonzero(~ones)] = out[:zeros]
+            whole[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << bit)
             out = whole
         return out.astype(np.uint32)
 
@@ -133,6 +133,18 @@ class _Encoder:
     def __init__(self, path: str):
         self.library = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.border_id, border = min(self.library.get_added_tokens_decoder().items())
+        self.border = border.content
+
+    def _learn(self, chunks: list[bytes]) -> None:
+        """Encode many runs in one text, with a special token between them."""
+        for at in range(0, len(chunks), 2000):
+            some = chunks[at : at + 2000]
+            text = self.border.join([c.decode() for c in some])
+            ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.append(np.flatnonzero(ids == self.border_id), len(ids))).tolist()
+            data = ids.tobytes()
+            self.known.update(zip(some, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True))
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         buffer, offsets = text_buffer(texts)
@@ -142,9 +154,10 @@ class _Encoder:
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
             new = {c for x in chunks for c in x}
-        if new:
-            encoded = self.library.encode_batch_fast([c.decode() for c in new], add_special_tokens=False)
-            self.known.update((c, np.array(e.ids, np.uint32).tobytes()) for c, e in zip(new, encoded, strict=True))
+        border = self.border.encode()
+        self._learn([c for c in new if border not in c])
+        for chunk in (c for c in new if border in c):
+            self.known[chunk] = np.array(self.library.encode(chunk.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         return [b"".join([*map(self.known.__getitem__, x), end]) for x in chunks]
 
