@@ -20,10 +20,10 @@ def prepared(spark, data_root):
 
 
 def _arrays(prep):
-    rows = M._fit_frame(prep.train()).collect()
-    x = np.array([r["x"].toArray() for r in rows])
-    y = np.array([r["y"] for r in rows])
-    w = np.array([r["weight"] for r in rows])
+    rows = prep.train().collect()
+    x = np.array([r["scaled"] for r in rows])
+    y = np.array([r["label"] for r in rows])
+    w = np.where(y == 1, len(y) / (2 * (y == 1).sum()), len(y) / (2 * (y == 0).sum()))
     return x, y, w
 
 
@@ -35,7 +35,7 @@ def _gradient(model, x, y, w, c):
     return g, g0
 
 
-@pytest.mark.parametrize("c", [0.01, 0.1, 1.0])
+@pytest.mark.parametrize("c", [0.01, 0.1, 1.0, 100.0])
 def test_lasso_optimality(prepared, c):
     model = M.fit_logistic(prepared.train(), c, "l1")
     x, y, w = _arrays(prepared)
@@ -49,7 +49,7 @@ def test_lasso_optimality(prepared, c):
             assert abs(gj) <= 1 + 1e-3
 
 
-@pytest.mark.parametrize("c", [0.001, 0.1])
+@pytest.mark.parametrize("c", [0.001, 0.1, 100.0])
 def test_ridge_optimality(prepared, c):
     model = M.fit_logistic(prepared.train(), c, "l2")
     x, y, w = _arrays(prepared)
@@ -78,8 +78,42 @@ def test_folds_balance(prepared):
 
 def test_weights_balance(prepared):
     w = M.balanced_weights(prepared.train().select("person_id", "label"))
-    sums = {r["label"]: r["s"] for r in w.groupBy("label").agg(F.sum("weight").alias("s")).collect()}
-    assert sums[0] == pytest.approx(sums[1])
+    rows = w.collect()
+    for label in (0, 1):
+        own = [r["weight"] for r in rows if r["label"] == label]
+        assert own == pytest.approx([len(rows) / (2 * len(own))] * len(own))
+
+
+def test_search_picks_the_best_mean_auc(prepared):
+    train = prepared.train()
+    folds = M.stratified_folds(train.select("person_id", "label"), 3, 42)
+    found = {(r["penalty"], r["c"]): r for r in M.cv_grid_search(train, folds, [0.001, 0.1, 100.0]).collect()}
+    assert len(found) == 6
+    rows = train.join(folds.select("person_id", "fold"), "person_id").collect()
+    aucs = []
+    for fold in range(3):
+        model = M.fit_logistic(train.join(folds.where(f"fold != {fold}").select("person_id"), "person_id"), 0.1, "l2")
+        own = [(np.dot(r["scaled"], model.coefficients.toArray()), r["label"]) for r in rows if r["fold"] == fold]
+        pairs = [(a > b) + 0.5 * (a == b) for a, x in own for b, y in own if x == 1 and y == 0]
+        aucs.append(np.mean(pairs))
+    assert found["l2", 0.1]["mean_auc"] == pytest.approx(np.mean(aucs), abs=1e-6)
+    for penalty in ("l1", "l2"):
+        own = [r for r in found.values() if r["penalty"] == penalty]
+        best = max(own, key=lambda r: (r["mean_auc"], -r["c"]))
+        assert [r["c"] for r in own if r["is_best"]] == [best["c"]]
+
+
+def test_scores_and_coefficient_table_by_hand(spark):
+    # Two made-up users and three made-up coefficients.
+    users = spark.createDataFrame([("a", 1, [1.0, 2.0]), ("b", 0, [0.0, -1.0])], "person_id string, label int, scaled array<double>")
+    scored = {r["person_id"]: r for r in M.score(users, [0.5, 1.0], -1.0).collect()}
+    assert scored["a"]["probability"] == pytest.approx(1 / (1 + np.exp(-1.5)))
+    assert scored["b"]["probability"] == pytest.approx(1 / (1 + np.exp(2.0)))
+    assert (scored["a"]["prediction"], scored["b"]["prediction"]) == (1, 0)
+    coefs = spark.createDataFrame([("evt_run_block", -0.5, True), ("os_linux", 0.0, False), ("plat_web", 2.0, True), ("intercept", 9.0, True)], "feature string, coef double, selected boolean")
+    table = [tuple(r) for r in M.coefficient_table(coefs).orderBy("rank").collect()]
+    assert [(r[0], r[1], r[2], r[3], r[5]) for r in table] == [("plat_web", "web", 2.0, True, 1), ("evt_run_block", "run block", -0.5, True, 2), ("os_linux", "linux", 0.0, False, 3)]
+    assert [r[4] for r in table] == pytest.approx([np.exp(2.0), np.exp(-0.5), 1.0])
 
 
 def test_scaling_uses_population_std(prepared):

@@ -7,28 +7,35 @@ are distributed (``ranking.running_totals``), so no single task sorts all users.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagelens.operators.ranking import running_totals
 
 
-def _by_score(scored: DataFrame, col: str = "probability") -> DataFrame:
-    return scored.groupBy(F.col(col).alias("score")).agg(
+def _by_score(scored: DataFrame, col: str = "probability", groups: Sequence[str] = ()) -> DataFrame:
+    return scored.groupBy(*groups, F.col(col).alias("score")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")
     )
 
 
-def roc_auc(scored: DataFrame, col: str = "probability") -> DataFrame:
-    """Share of (positive, negative) pairs ordered correctly, ties half; null if a class is absent."""
-    grouped = _by_score(scored, col)
-    ordered = running_totals(grouped, [], "score", ["neg"])
-    wins = ordered.agg(
+def grouped_auc(scored: DataFrame, groups: Sequence[str], col: str = "probability") -> DataFrame:
+    """Per group: share of (positive, negative) pairs ordered correctly, ties half; null if a class is absent."""
+    ordered = running_totals(_by_score(scored, col, groups), groups, "score", ["neg"])
+    wins = ordered.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("before_neg") + 0.5 * F.col("neg"))).alias("w"),
         F.sum("pos").alias("p"),
         F.sum("neg").alias("n"),
     )
-    return wins.select(F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p") * F.col("n"))).alias("auc"))
+    auc = F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("w") / (F.col("p") * F.col("n")))
+    return wins.select(*groups, auc.alias("auc"))
+
+
+def roc_auc(scored: DataFrame, col: str = "probability") -> DataFrame:
+    """AUC over all scored users."""
+    return grouped_auc(scored, [], col)
 
 
 def roc_curve(scored: DataFrame, col: str = "probability") -> DataFrame:

@@ -5,25 +5,20 @@ The objective of a fit at inverse strength C with balanced class weights w_i is
     penalty(b) + C * sum_i w_i * logloss(y_i, a + b . x_i)
 
 with penalty ``sum |b|`` (L1) or ``0.5 * sum b^2`` (L2) and an unpenalised intercept a.
-MLlib's ``LogisticRegression`` minimises ``sum_i w_i logloss / sum_i w_i + regParam *
-penalty``, which is the same minimiser when ``regParam = 1 / (C * sum_i w_i)``; features
-are scaled beforehand, so MLlib's own standardisation is off.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DEFAULT
-from usagelens.operators.evaluation import roc_auc
+from usagelens.operators.evaluation import grouped_auc
+from usagelens.operators.newton import FitTask, LogisticFit, fit_all
 from usagelens.operators.ranking import global_rank, seeded_hash
 
 
@@ -103,40 +98,12 @@ def standardize(df: DataFrame, stats: DataFrame, col: str = "features", out: str
     return with_stats.withColumn(out, scaled).drop("_mean", "_std")
 
 
-def _fit_frame(rows: DataFrame) -> DataFrame:
-    weighted = balanced_weights(rows.select("person_id", "label")).select("person_id", "weight")
-    return rows.join(weighted, "person_id").select(
-        array_to_vector("scaled").alias("x"), F.col("label").cast("double").alias("y"), "weight"
-    )
-
-
-def fit_logistic(
-    rows: DataFrame,
-    c: float,
-    penalty: str,
-    max_iter: int = 1000,
-    tol: float = 1e-10,
-) -> LogisticRegressionModel:
+def fit_logistic(rows: DataFrame, c: float, penalty: str) -> LogisticFit:
     """Class-weighted logistic regression with penalty ``l1`` or ``l2`` at strength C."""
-    data = _fit_frame(rows)
-    total_weight = float(data.agg(F.sum("weight")).first()[0])
-    reg = 1.0 / (c * total_weight)
-    lr = LogisticRegression(
-        featuresCol="x",
-        labelCol="y",
-        weightCol="weight",
-        elasticNetParam=1.0 if penalty == "l1" else 0.0,
-        regParam=reg,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    return lr.fit(data)
+    return fit_all(rows.withColumn("fold", F.lit(0)), [FitTask(penalty, c)])[0]
 
 
-def coefficients_frame(model: LogisticRegressionModel, features: Sequence[str]) -> DataFrame:
+def coefficients_frame(model: LogisticFit, features: Sequence[str]) -> DataFrame:
     """One row per feature plus ``intercept``: coef and selected (coef != 0)."""
     spark = SparkSession.getActiveSession()
     coefs = [float(v) for v in model.coefficients.toArray()]
@@ -155,7 +122,7 @@ def score(rows: DataFrame, coefs: Sequence[float], intercept: float, col: str =
     )
 
 
-def score_model(rows: DataFrame, model: LogisticRegressionModel, col: str = "scaled") -> DataFrame:
+def score_model(rows: DataFrame, model: LogisticFit, col: str = "scaled") -> DataFrame:
     return score(rows, model.coefficients.toArray().tolist(), model.intercept, col)
 
 
@@ -164,38 +131,26 @@ def cv_grid_search(
     folds: DataFrame,
     grid: Sequence[float],
     penalties: Sequence[str] = ("l1", "l2"),
-    parallelism: int = 4,
-    max_iter: int = 1000,
-    tol: float = 1e-10,
 ) -> DataFrame:
     """Mean held-out-fold AUC for every (penalty, C); the best C per penalty is flagged.
 
-    ``train`` has person_id, label and scaled features; it is cached once and every fit
-    reads the cache. Class weights are recomputed on each fit's own training rows. Fits
-    run as concurrent Spark jobs from a small thread pool; ties go to the smaller C.
+    ``train`` has person_id, label and scaled features. All models are fitted together; class
+    weights are those of each fit's own training rows. Every held-out row is then scored by
+    the models that haven't seen it, and one job ranks all scores. Ties go to the smaller C.
     """
-    data = train.join(folds.select("person_id", "fold"), "person_id").cache()
-    k = [int(r["fold"]) for r in data.select("fold").distinct().collect()]
-
-    def one(task):
-        penalty, c, fold = task
-        model = fit_logistic(data.where(F.col("fold") != fold), c, penalty, max_iter, tol)
-        auc = roc_auc(score_model(data.where(F.col("fold") == fold), model)).first()["auc"]
-        return penalty, float(c), fold, auc
-
-    tasks = [(p, c, f) for p in penalties for c in grid for f in sorted(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, tasks))
+    data = train.join(folds.select("person_id", "fold"), "person_id").select("label", "scaled", "fold").cache()
+    held = sorted(r["fold"] for r in data.select("fold").distinct().collect())
+    tasks = [FitTask(p, float(c), f) for p in penalties for c in grid for f in held]
+    fits = fit_all(data, tasks)
+    rows = [(*t, m.coefficients.toArray().tolist(), m.intercept) for t, m in zip(tasks, fits, strict=True)]
+    models = train.sparkSession.createDataFrame(rows, "penalty string, c double, fold int, coefs array<double>, intercept double")
+    product = F.aggregate(F.zip_with("scaled", "coefs", lambda x, b: x * b), F.col("intercept"), lambda total, x: total + x)
+    scored = data.join(F.broadcast(models), "fold").select("penalty", "c", "fold", "label", product.alias("probability"))
+    mean = grouped_auc(scored, ["penalty", "c", "fold"]).groupBy("penalty", "c").agg(F.avg("auc").alias("mean_auc")).toArrow()
     data.unpersist()
-    spark = train.sparkSession
-    df = spark.createDataFrame(results, "penalty string, c double, fold int, auc double")
-    mean = df.groupBy("penalty", "c").agg(F.avg("auc").alias("mean_auc"))
-    best = mean.groupBy("penalty").agg(
-        F.min_by("c", F.struct(-F.col("mean_auc"), F.col("c"))).alias("_best")
-    )
-    return mean.join(best, "penalty").select(
-        "penalty", "c", "mean_auc", (F.col("c") == F.col("_best")).alias("is_best")
-    )
+    mean = train.sparkSession.createDataFrame(mean)
+    best = mean.groupBy("penalty").agg(F.min_by("c", F.struct(-F.col("mean_auc"), F.col("c"))).alias("_best"))
+    return mean.join(best, "penalty").select("penalty", "c", "mean_auc", (F.col("c") == F.col("_best")).alias("is_best"))
 
 
 def coefficient_table(coefs: DataFrame) -> DataFrame:

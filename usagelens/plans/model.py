@@ -211,11 +211,11 @@ def train_return_model(spark: SparkSession, data_dir: str, cfg: AnalysisConfig =
     for name in ("l1", "l2"):
         c = chosen[name]
         model = M.fit_logistic(train, c, name)
-        model.write().save(f"{out}/models/{name}")
         scored = M.score_model(test, model)
         scored.write.mode("errorifexists").parquet(f"{out}/scored/{name}")
         scored = spark.read.parquet(f"{out}/scored/{name}")
         coefs = M.coefficients_frame(model, prep.feature_names)
+        coefs.write.mode("errorifexists").parquet(f"{out}/models/{name}")
         M.coefficient_table(coefs).write.mode("errorifexists").parquet(f"{out}/coefficients/{name}")
         cm = V.confusion_matrix(scored)
         cm.write.mode("errorifexists").json(f"{out}/confusion/{name}")
