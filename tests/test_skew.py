@@ -1,28 +1,36 @@
-"""Salting hot persons in the sign-up join changes no result."""
+"""A person with most of the events is joined in several tasks, with the same result."""
 
 from pyspark.sql import functions as F
 
 from usagelens.operators.events import with_signup
-from usagelens.plans.common import canonical_events
+from usagelens.session import ensure_utc
 
+SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
 
-def _rows(df):
-    cols = ["uuid", "person_id", "ts", "signup_dt", "offset_us"]
-    return sorted(tuple(r) for r in df.select(*cols).collect())
 
-
-def test_salted_join_equals_plain_join(spark, data_root):
-    ev = canonical_events(spark, f"{data_root}/odd")
-    per_person = ev.groupBy("person_id").count()
-    busiest = per_person.agg(F.max("count")).first()[0]
-    threshold = max(1, busiest // 4)
-    assert per_person.where(F.col("count") > threshold).count() >= 1
-    salted = with_signup(ev, hot_rows=threshold)
-    capped = with_signup(ev, hot_rows=threshold, max_salts=2)
-    plain = ev.join(
-        ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt")), "person_id", "left"
-    ).withColumn("offset_us", F.unix_micros("ts") - F.unix_micros("signup_dt"))
-    assert salted.count() == ev.count()
-    assert _rows(salted) == _rows(plain)
-    assert salted.columns == plain.columns
-    assert _rows(capped) == _rows(plain)
+def test_a_hot_person_is_split(spark):
+    before = {k: spark.conf.get(k) for k in SETTINGS}
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        ensure_utc(spark)
+        ev = spark.range(0, 40_000, numPartitions=16).select(
+            F.expr("uuid() as uuid"),
+            F.when(F.col("id") % 4 > 0, 0).otherwise(F.col("id")).cast("string").alias("person_id"),
+            F.timestamp_micros(F.col("id") * 1_000_000).alias("ts"),
+            F.timestamp_micros(F.col("id") * 1_000_000 - 5_000_000).alias("created_at"),
+        )
+        latest = with_signup(ev).groupBy("person_id").agg(F.max("offset_us").alias("last"), F.count("*").alias("n"))
+        rows = {r["person_id"]: (r["last"], r["n"]) for r in latest.collect()}
+        assert rows["0"] == (39_999_000_000 + 5_000_000 - 0, 30_001)
+        assert rows["4"] == (5_000_000, 1)
+        assert "skew=true" in latest._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

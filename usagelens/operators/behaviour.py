@@ -145,7 +145,7 @@ def session_gaps(starts: DataFrame) -> DataFrame:
     over one row per (person, day). No task ever orders all of one person's sessions.
     Zero gaps (sessions starting at the same instant) are dropped.
     """
-    s = starts.withColumn("_day", F.to_date("start_ts"))
+    s = starts.withColumn("_day", F.to_date("start_ts")).repartition("person_id", "_day")
     within = Window.partitionBy("person_id", "_day").orderBy("start_ts", "session_id")
     s = s.withColumn("_prev_in_day", F.lag("start_ts").over(within))
     days = s.groupBy("person_id", "_day").agg(F.max("start_ts").alias("_day_last"))

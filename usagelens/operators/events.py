@@ -148,49 +148,16 @@ def signup_anchor(ev: DataFrame) -> DataFrame:
     return ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt"))
 
 
-# Persons with more events than HOT_PERSON_ROWS are joined in pieces of about that many
-# events (at most MAX_SALTS pieces each); at most MAX_HOT_PERSONS of the largest are
-# listed for their events to be spread, which bounds the broadcast list.
-HOT_PERSON_ROWS = 1_000_000
-MAX_SALTS = 100_000
-MAX_HOT_PERSONS = 10_000
-
-
-def with_signup(ev: DataFrame, hot_rows: int = HOT_PERSON_ROWS, max_salts: int = MAX_SALTS) -> DataFrame:
+def with_signup(ev: DataFrame) -> DataFrame:
     """Events with their person's ``signup_dt`` and exact offset in microseconds.
 
-    The per-person anchor is aggregated first (map-side partial aggregation makes a hot
-    person cheap) and joined back on ``person_id``. Callers mostly group or rank the
-    result by person, which keeps adaptive execution from splitting a skewed join
-    partition, so hot persons are salted here: the same aggregate counts each person's
-    events, and a person with n events is cut into ``ceil(n / hot_rows)`` pieces (at most
-    ``max_salts``). The largest hot persons (at most ``MAX_HOT_PERSONS``, a bounded
-    broadcast) spread their events over their pieces by a hash of the uuid, and every
-    person's anchor row is repeated once per piece. Every event still meets exactly one
-    anchor row, and the join output is partitioned by (person, salt), so a later
-    per-person step shuffles again with a map-side partial aggregation or limit.
+    The anchor has one row per person, so every event meets one at most. A person with a
+    large share of all events makes one partition of the join large; adaptive execution
+    splits it, also where a per-person step follows (see ``session.ensure_utc``). It can do
+    so only if both sides are shuffled for the join itself, hence the second join key.
     """
-    anchor = ev.groupBy("person_id").agg(F.min("created_at").alias("signup_dt"), F.count(F.lit(1)).alias("_n"))
-    pieces = F.least(F.ceil(F.col("_n") / F.lit(hot_rows)), F.lit(max_salts)).cast("long")
-    hot = F.broadcast(
-        anchor.where(F.col("_n") > hot_rows)
-        .orderBy(F.col("_n").desc(), F.col("person_id"))
-        .limit(MAX_HOT_PERSONS)
-        .select("person_id", pieces.alias("_k"))
-    )
-    events = (
-        ev.join(hot, "person_id", "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_k").isNotNull(), F.pmod(F.xxhash64("uuid"), F.col("_k"))).otherwise(F.lit(0).cast("long")),
-        )
-        .drop("_k")
-    )
-    # A person below the threshold has one piece (salt 0). A hot person not on the
-    # broadcast list keeps salt 0 on its events, which meets exactly one of its copies.
-    salts = F.sequence(F.lit(0).cast("long"), pieces - 1)
-    anchors = anchor.select("person_id", "signup_dt", F.explode(salts).alias("_salt"))
-    joined = events.join(anchors, ["person_id", "_salt"], "left").drop("_salt")
+    code = F.crc32("person_id").alias("_code")
+    joined = ev.select("*", code).join(signup_anchor(ev).select("*", code), ["person_id", "_code"], "left").drop("_code")
     return joined.withColumn("offset_us", micros_between("ts", "signup_dt"))
 
 

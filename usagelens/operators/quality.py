@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagelens.config import DAY_MICROS
@@ -13,12 +13,14 @@ def late_arrival_report(parsed: DataFrame) -> DataFrame:
     """Per UTC event day: rows, distinct uuids, repeats, late (> 1 day) uuids, max delay.
 
     ``parsed`` has uuid, ts and inserted_at for every raw row. Rows are first reduced per
-    uuid (earliest ingestion, copy count), then per day.
+    uuid and day, then per day. A uuid's delay counts from its earliest ingestion, even if
+    that copy carries another day.
     """
     dated = parsed.where(F.col("ts").isNotNull())
     per_uuid = dated.groupBy("uuid", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.min("inserted_at").alias("first_in"), F.min("ts").alias("ts")
     )
+    per_uuid = per_uuid.withColumn("first_in", F.min("first_in").over(Window.partitionBy("uuid")))
     delay = micros_between("first_in", "ts")
     return per_uuid.groupBy("day").agg(
         F.sum("n").alias("rows"),

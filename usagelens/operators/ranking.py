@@ -70,7 +70,8 @@ def running_totals(
         .orderBy(key, *[F.col(t) for t in tiebreak_cols])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    x = x.select(
+    # Without this, the window would reuse a partitioning by the few groups alone.
+    x = x.repartition(*g, "_bucket").select(
         "*", *[F.coalesce(F.sum(c).over(local), F.lit(0)).alias(f"_loc_{c}") for c in sum_cols]
     )
     out = x.join(offsets, g + ["_bucket"])

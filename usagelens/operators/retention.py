@@ -109,19 +109,19 @@ def retention_matrix(retention: DataFrame, max_offset: int = 4) -> DataFrame:
 def mom_retention(activity: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Share of each month's users also active in the next month present in the data.
 
-    With ``keys`` (for example a segment), months and next months are taken within each
-    key group. Months per group are few, so the window over them is small.
+    With ``keys`` (for example a segment), users are counted within each key group. The next
+    month is that of the whole data, so a group that nobody returns to shows 0.
     """
     k = list(keys)
-    months = activity.select(*k, "month").distinct()
-    nxt = months.select(*k, "month", F.lead("month").over(Window.partitionBy(*k).orderBy("month")).alias("next_month"))
+    months = activity.select("month").distinct()
+    nxt = months.select("month", F.lead("month").over(Window.orderBy("month")).alias("next_month"))
     per_user = activity.select(
         *k,
         "person_id",
         "month",
         F.lead("month").over(Window.partitionBy(*k, "person_id").orderBy("month")).alias("_user_next"),
     )
-    joined = per_user.join(nxt, [*k, "month"])
+    joined = per_user.join(nxt, "month")
     out = (
         joined.where(F.col("next_month").isNotNull())
         .groupBy(*k, "month", "next_month")
@@ -146,7 +146,8 @@ def _segments(segments: DataFrame) -> DataFrame:
 
 def month_over_month_by_segment(activity: DataFrame, segments: DataFrame) -> DataFrame:
     """Month-over-month retention within each (lib, os) segment of the usual platform and OS."""
-    return mom_retention(activity.join(_segments(segments), "person_id"), ["lib", "os"])
+    tagged = activity.join(_segments(segments), "person_id", "left")
+    return mom_retention(tagged, ["lib", "os"]).where("lib is not null")
 
 
 def retention_by_segment(activity: DataFrame, segments: DataFrame, max_offset: int = 4) -> DataFrame:

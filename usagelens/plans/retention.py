@@ -162,14 +162,13 @@ LEFT JOIN fl USING (person_id, month) LEFT JOIN fo USING (person_id, month)""")
 MONTH_OVER_MONTH_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + """
 , seg AS (SELECT person_id, lib, os FROM um WHERE lib IS NOT NULL AND os IS NOT NULL)
 , t AS (SELECT seg.lib, seg.os, ua.person_id, ua.month FROM ua JOIN seg USING (person_id))
-, months AS (SELECT lib, os, month, lead(month) OVER (PARTITION BY lib, os ORDER BY month) AS next_month
-             FROM (SELECT DISTINCT lib, os, month FROM t) m)
-SELECT m.lib, m.os, m.month, m.next_month, count(*) AS active_users, count(n.person_id) AS retained_next,
+, months AS (SELECT month, lead(month) OVER (ORDER BY month) AS next_month FROM (SELECT DISTINCT month FROM ua) m)
+SELECT a.lib, a.os, m.month, m.next_month, count(*) AS active_users, count(n.person_id) AS retained_next,
        100.0 * count(n.person_id) / count(*) AS retention_rate
-FROM t a JOIN months m ON a.lib = m.lib AND a.os = m.os AND a.month = m.month
+FROM t a JOIN months m ON a.month = m.month
 LEFT JOIN t n ON n.lib = a.lib AND n.os = a.os AND n.person_id = a.person_id AND n.month = m.next_month
 WHERE m.next_month IS NOT NULL
-GROUP BY m.lib, m.os, m.month, m.next_month""")
+GROUP BY a.lib, a.os, m.month, m.next_month""")
 
 # Cohort grid per (lib, os) segment over the activity ``ua`` and the user table ``um``.
 SEGMENT_RETENTION_BODY = """

@@ -11,7 +11,12 @@ UTC = "UTC"
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Month boundaries, dates and cohort labels are defined in UTC."""
+    """Month boundaries, dates and cohort labels are defined in UTC.
+
+    Joins on a person may be skewed. They are split even where the next step groups by
+    person and so needs one more shuffle, which then carries partial results.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 

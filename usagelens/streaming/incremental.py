@@ -15,6 +15,7 @@ import datetime as dt
 import json
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,10 +61,14 @@ class CommitLog:
         self.path = f"{state_dir}/_commits"
 
     def entries(self) -> dict[str, int]:
+        """No entries only if nothing was committed yet; a log that can't be read is an error."""
         try:
-            rows = self.spark.read.schema("batch string, seq long").json(self.path).collect()
-        except Exception:
+            log = self.spark.read.schema("batch string, seq long").json(self.path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
+        rows = log.collect()
         return {r["batch"]: int(r["seq"]) for r in rows}
 
     def commit(self, batch: str, seq: int) -> None:
