@@ -26,6 +26,7 @@ LABELLED_DOCUMENTS = 10_000  # at most, taken by a hash of the id
 UNLABELLED_DOCUMENTS = 10_000  # about so many, taken by a hash of the id
 ROUNDS = 4
 CONFIDENT = 0.05  # share of the unlabelled documents that each view passes on in a round, by class
+KEPT_SCORE = 0.2  # below one half, since leaving out a good document is the worse mistake
 NAME_BUCKETS = 32  # for sources, and for languages
 
 _ASCII_KINDS = {
@@ -37,7 +38,11 @@ _ASCII_KINDS = {
     "symbols": "#*$%&|<>",
     "others": "\"'()[]{}+-/=@\\^_`~",
 }
-_KINDS = [np.isin(np.arange(256), list(x.encode())).astype(np.uint8) for x in _ASCII_KINDS.values()]
+_KINDS = {name: np.isin(np.arange(256), list(x.encode())).astype(np.uint8) for name, x in _ASCII_KINDS.items()}
+#: Characters and words of plain prose that every text is measured with, so that the shares of
+#: a text of a few words say little.
+PROSE = {"letters": 37, "capitals": 1, "ends": 2}
+PROSE_WORDS = 8
 _LINE_ENDS = (np.arange(256) == 10).astype(np.uint8)
 
 
@@ -45,13 +50,12 @@ def text_view(texts: pa.Array) -> np.ndarray:
     """Shares of kinds of characters, word lengths and repetition of each text."""
     buffer, offsets = text_buffer(texts)
     words = split_words(texts)
-    n = np.maximum(words.counts(), 1)
-    solid = np.maximum(per_text(NOT_SPACE[buffer].view(np.uint8), offsets), 1)
+    n = words.counts() + PROSE_WORDS
+    solid = per_text(NOT_SPACE[buffer].view(np.uint8), offsets) + sum(PROSE.values())
     distinct = np.array([len(np.unique(words.hash[a:b])) for a, b in zip(words.first[:-1], words.first[1:], strict=True)])
-    shares = [per_text(k[buffer], offsets) / solid for k in _KINDS]
-    return np.column_stack(
-        [*shares, *(np.sqrt(x) for x in shares), np.log(solid / n), distinct / n, np.log1p(distinct), repeated_words(words, 3) / n]
-    )
+    shares = [(per_text(k[buffer], offsets) + PROSE.get(name, 0)) / solid for name, k in _KINDS.items()]
+    variety, repeated = (distinct + PROSE_WORDS) / n, repeated_words(words, 3) / n
+    return np.column_stack([*shares, *(np.sqrt(x) for x in shares), np.log(solid / n), variety, np.log(distinct + PROSE_WORDS), repeated])
 
 
 def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
@@ -59,7 +63,7 @@ def metadata_view(batch: pa.RecordBatch) -> np.ndarray:
     buffer, offsets = text_buffer(batch.column(1))
     size = np.diff(offsets)
     lines = per_text(_LINE_ENDS[buffer], offsets) + 1
-    columns = [np.log1p(size), np.log(lines), np.log1p(size / lines), np.log1p(size / lines) ** 2]
+    columns = [np.log(size + 100), np.log(lines), np.log(size / lines + 100)]
     for name in (2, 3):
         names = split_words(batch.column(name), np.ones(256, bool))  # a whole name is one word
         bucket = np.zeros(batch.num_rows, np.int64)
@@ -190,10 +194,10 @@ def quality_scores(documents: DataFrame, model: CoTrained | None) -> DataFrame:
     """Rows (doc_id, score, kept) for every document; score is the probability of good quality.
 
     Whole texts count; null texts, sources and languages count as empty. Documents with a score
-    of 0.5 or more are kept. Without a model, which needs labels of both kinds, all score 1.
+    of ``KEPT_SCORE`` or more are kept. Without a model, which needs labels of both kinds, all score 1.
     """
     scores = _columns(documents).mapInArrow(_score(model), "doc_id long, score double")
-    return scores.withColumn("kept", F.col("score") >= 0.5)
+    return scores.withColumn("kept", F.col("score") >= KEPT_SCORE)
 
 
 def good_documents(documents: DataFrame, model: CoTrained | None) -> DataFrame:
@@ -202,7 +206,7 @@ def good_documents(documents: DataFrame, model: CoTrained | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
             own = pa.RecordBatch.from_arrays([piece.column(piece.schema.get_field_index(x)) for x in names], names)
-            yield piece.filter(pa.array(_scores(model, own) >= 0.5))
+            yield piece.filter(pa.array(_scores(model, own) >= KEPT_SCORE))
 
     names = ["doc_id", "text", "source", "lang"]
     return documents.mapInArrow(run, documents.schema)
