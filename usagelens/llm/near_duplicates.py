@@ -17,6 +17,7 @@ set sizes, and then counts the common shingles of both whole sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,23 +32,30 @@ from usagelens.llm.words import pieces, shingles, split_words
 BASE = 1.001  # ratio of neighbouring register values
 RATE = 20.0  # rate of the exponential hash values
 BAND_ROWS = 5
-BANDS = 26  # two sets that overlap by 0.85 share no band with a probability of 2.4e-7
-REGISTERS = BAND_ROWS * BANDS
+MISSED = 1e-7  # chance that two sets that are just as similar as required share no band
+LEAST_PERCENT = 60  # lower similarities take too many bands
 HASH_BYTES = 5  # of each shingle, for the comparison of whole sets
 BLOCK_SHINGLES = 1_000_000  # in one block of a large bucket
 #: A pair is left out when some lower similarity is more likely than the required one by exp(DOUBT).
 DOUBT = 14.0
 
-_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 1024, dtype=np.uint64) | np.uint64(1)
 
 
-def sketch(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands of registers needed to find pairs that overlap by ``percent``."""
+    if not LEAST_PERCENT <= percent <= 100:
+        raise ValueError(f"percent must be from {LEAST_PERCENT} to 100")
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.99) ** BAND_ROWS)))
+
+
+def sketch(hashes: np.ndarray, first: np.ndarray, registers: int) -> np.ndarray:
     """SetSketch registers of each set; an empty set has zeros."""
     filled = np.flatnonzero(np.diff(first) > 0)
-    out = np.zeros((len(first) - 1, REGISTERS), ">u2")
+    out = np.zeros((len(first) - 1, registers), ">u2")
     if len(filled):
         at = first[:-1][filled]
-        least = np.stack([np.minimum.reduceat(hashes * f, at) for f in _FACTORS], axis=1)
+        least = np.stack([np.minimum.reduceat(hashes * f, at) for f in _FACTORS[:registers]], axis=1)
         value = -np.log1p(-(least.astype(np.float64) + 1) / (2.0**64 + 2.0**12)) / RATE
         out[filled] = np.clip(np.floor(1 - np.log(value) / np.log(BASE)), 0, 65535)
     return out
@@ -77,17 +85,17 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int):
         yield piece, sets
 
 
-def _signatures(size: int):
+def _signatures(size: int, registers: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, sets in _sets(batches, size):
             counts = np.array([len(s) for s in sets], np.int64)
             first = np.concatenate([[0], np.cumsum(counts)])
             flat = np.concatenate(sets)
-            registers = sketch(flat, first)
+            sketches = sketch(flat, first, registers)
             mark = [np.array([f(s) for s in sets], np.uint64).view(np.int64) for f in (
                 lambda s: s.sum(dtype=np.uint64), lambda s: (s * (s >> np.uint64(31))).sum(dtype=np.uint64))]
             yield pa.RecordBatch.from_arrays(
-                [piece.column(0), pa.array(counts), *map(pa.array, mark), pa.array([r.tobytes() for r in registers], pa.binary())],
+                [piece.column(0), pa.array(counts), *map(pa.array, mark), pa.array([r.tobytes() for r in sketches], pa.binary())],
                 ["doc_id", "n_shingles", "mark_1", "mark_2", "registers"],
             )
 
@@ -178,10 +186,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     each document: doc_id, n_shingles, component_id (the smallest id in reach over links) and
     kept (whether the document is that one).
     """
+    bands = bands_for(percent)
     work = Workspace(documents.sparkSession, "near_duplicates")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = work.keep(
-        texts.mapInArrow(_signatures(shingle_words), "doc_id long, n_shingles long, mark_1 long, mark_2 long, registers binary"),
+        texts.mapInArrow(_signatures(shingle_words, BAND_ROWS * bands), "doc_id long, n_shingles long, mark_1 long, mark_2 long, registers binary"),
         "signatures",
     )
     classes = work.keep(
@@ -194,7 +203,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     band = lambda i: F.xxhash64(i, F.substring("registers", i * (2 * BAND_ROWS) + 1, F.lit(2 * BAND_ROWS)))
     banded = classes.select(
-        F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"), "id", "n_shingles"
+        F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"), "id", "n_shingles"
     )
     crowded = banded.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).where("n > 1")
     members = work.keep(banded.join(crowded, "bucket").select("bucket", "center", "n", "volume", "id"), "members")
