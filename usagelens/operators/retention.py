@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from usagelens.operators.events import signup_anchor
 from usagelens.functions.columns import month_start
 
 
@@ -203,3 +204,31 @@ def monthly_user_activity(ev: DataFrame) -> DataFrame:
         "first_lib",
         "first_os",
     )
+
+
+def credits_by_cohort_month(ev: DataFrame) -> DataFrame:
+    """Credit spend per sign-up cohort and calendar months since sign-up.
+
+    Events are summed per person and month first, so the sign-up time joins small rows.
+    """
+    monthly = ev.where("ts is not null").groupBy("person_id", month_start("ts").alias("month")).agg(F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"))
+    cohorts = signup_anchor(ev).where("signup_dt is not null").select("person_id", month_start("signup_dt").alias("cohort"))
+    spend = monthly.join(cohorts, "person_id").groupBy("cohort", _months_between(F.col("month"), F.col("cohort")).cast("int").alias("offset")).agg(
+        F.count("*").alias("active_users"), F.count_if(F.col("credits") > 0).alias("spenders"), F.sum("credits").alias("total_credits")
+    )
+    return spend.select(
+        "*",
+        (F.col("total_credits") / F.col("active_users")).alias("credits_per_active_user"),
+        (100.0 * F.col("spenders") / F.col("active_users")).alias("spender_pct"),
+    )
+
+
+def hourly_activity_profile(ev: DataFrame) -> DataFrame:
+    """Events, distinct users and the busiest single hour for each UTC weekday (1: Monday) and hour."""
+    slot = [(F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")]
+    hours = ev.where("ts is not null").select("person_id", F.date_trunc("hour", "ts").alias("at"))
+    events = hours.groupBy("at").count().groupBy(*slot).agg(F.sum("count").alias("events"), F.max("count").alias("peak_events"))
+    users = hours.select("person_id", *slot).distinct().groupBy("weekday", "hour").agg(F.count("*").alias("active_users"))
+    week = ev.sparkSession.range(168).select(F.expr("cast(id div 24 + 1 as int) as weekday"), F.expr("cast(id % 24 as int) as hour"))
+    found = week.join(events, ["weekday", "hour"], "left").join(users, ["weekday", "hour"], "left").na.fill(0)
+    return found.select("weekday", "hour", "events", "active_users", "peak_events")

@@ -55,6 +55,14 @@ def monthly_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_user_activity(canonical_events(spark, data_dir))
 
 
+def credits_by_cohort_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.credits_by_cohort_month(canonical_events(spark, data_dir))
+
+
+def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.hourly_activity_profile(canonical_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB over the view ``telemetry``).
 
@@ -187,3 +195,21 @@ FROM g LEFT JOIN cells USING (lib, os, cohort, "offset") LEFT JOIN sizes USING (
 RETENTION_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + SEGMENT_RETENTION_BODY)
 
 RETENTION_BY_SEGMENT_FIRST_EVENT_SQL = with_users(FIRST_EVENT_ACTIVITY_CTE + SEGMENT_RETENTION_BODY)
+
+CREDITS_BY_COHORT_MONTH_SQL = with_events("""
+, s AS (SELECT person_id, CAST(date_trunc('month', min(created_at)) AS DATE) AS cohort FROM ev GROUP BY person_id)
+, m AS (SELECT cohort, CAST(date_diff('month', cohort, CAST(ts AS DATE)) AS INTEGER) AS "offset", person_id, coalesce(sum(credits), 0) AS credits
+        FROM ev JOIN s USING (person_id) WHERE ts IS NOT NULL AND cohort IS NOT NULL GROUP BY 1, 2, 3)
+SELECT cohort, "offset", count(*) AS active_users, count(*) FILTER (WHERE credits > 0) AS spenders, sum(credits) AS total_credits,
+       sum(credits) / count(*) AS credits_per_active_user, 100.0 * count(*) FILTER (WHERE credits > 0) / count(*) AS spender_pct
+FROM m GROUP BY ALL""")
+
+HOURLY_ACTIVITY_PROFILE_SQL = with_events("""
+, h AS (SELECT person_id, date_trunc('hour', ts) AS start, isodow(ts) AS weekday, hour(ts) AS hour FROM ev WHERE ts IS NOT NULL)
+, peaks AS (SELECT weekday, hour, max(n) AS peak FROM (SELECT weekday, hour, start, count(*) AS n FROM h GROUP BY ALL) x GROUP BY ALL)
+, slots AS (SELECT weekday, hour, count(*) AS events, count(DISTINCT person_id) AS users FROM h GROUP BY ALL)
+SELECT CAST(w.d AS INTEGER) AS weekday, CAST(x.h AS INTEGER) AS hour, coalesce(events, 0) AS events,
+       coalesce(users, 0) AS active_users, coalesce(peak, 0) AS peak_events
+FROM range(1, 8) w(d) CROSS JOIN range(0, 24) x(h)
+LEFT JOIN slots ON slots.weekday = w.d AND slots.hour = x.h
+LEFT JOIN peaks ON peaks.weekday = w.d AND peaks.hour = x.h""")
