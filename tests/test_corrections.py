@@ -6,8 +6,12 @@ import os
 
 import pytest
 
+from usagelens.operators.behaviour import inferred_sessions
+from usagelens.operators.events import dedupe_by_uuid
 from usagelens.operators.quality import late_arrival_report
 from usagelens.operators.retention import month_over_month_by_segment
+from usagelens.plans.quality import load_identity_updates
+from usagelens.sources.csv import read_exact_csv, write_exact_csv
 from usagelens.streaming.incremental import CommitLog
 
 JAN, FEB, MAR = (dt.date(2025, m, 1) for m in (1, 2, 3))
@@ -38,3 +42,41 @@ def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
     (broken / "part-0.json.gz").write_bytes(gzip.compress(b'{"seq": 2}' * 50)[:25])  # cut off on purpose
     with pytest.raises(Exception, match="(?i)end of|EOF|FAILED_READ_FILE"):
         log.entries()
+
+
+def test_a_repeated_event_is_one_whole_copy(spark):
+    # Made-up copies of one uuid: the last comes later, the first two tie and differ.
+    at = dt.datetime(2025, 1, 1)
+    rows = [("u", "b", None, at), ("u", "b", "web", at), ("u", "a", None, at), ("u", "0", "web", at + dt.timedelta(1))]
+    copies = spark.createDataFrame(rows, "uuid string, person_id string, lib string, inserted_at timestamp")
+    assert [tuple(r) for r in dedupe_by_uuid(copies).collect()] == [("u", "a", None, at)]
+    assert [tuple(r) for r in dedupe_by_uuid(copies.where("person_id = 'b'")).collect()] == [("u", "b", "web", at)]
+
+
+def test_identity_updates_are_merged_into_the_stored_mapping(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1)
+
+    def load(*rows):
+        updates = spark.createDataFrame([(*r, at) for r in rows], "distinct_id string, person_id string, version long, is_deleted boolean, updated_at timestamp")
+        return {r["distinct_id"]: r["person_id"] for r in load_identity_updates(spark, updates, str(tmp_path)).collect()}
+
+    assert load(("x", "one", 0, False), ("y", "one", 1, False)) == {"x": "one", "y": "one"}
+    assert load(("x", "two", 1, False), ("y", "old", 0, False), ("z", "new", 0, False)) == {"x": "two", "y": "one", "z": "new"}
+    assert load(("x", "two", 2, True)) == {"y": "one", "z": "new"}
+
+
+def test_an_exact_csv_keeps_every_text(spark, tmp_path):
+    texts = ["", None, "NA", " a ", 'say "hi", then', "\\", "\\n", "one\ntwo\r\n", "é, ü", "\\N", "null", '"', "#x"]
+    rows = [(i, t, i / 3, dt.datetime(2025, 1, 1, microsecond=i)) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id long, text string, share double, at timestamp")
+    write_exact_csv(table, str(tmp_path / "csv"))
+    assert sorted(map(tuple, read_exact_csv(spark, str(tmp_path / "csv"), table.schema).collect())) == rows
+
+
+def test_visits_end_after_thirty_quiet_minutes_even_at_midnight(spark):
+    start = dt.datetime(2025, 1, 1, 23, 40)
+    minutes = [0, 30, 55, 86, 86, 3000]
+    rows = [("p", start + dt.timedelta(minutes=m), "run", 1.0 if m else None) for m in minutes]
+    found = inferred_sessions(spark.createDataFrame(rows, "person_id string, ts timestamp, event string, credits double"))
+    assert sorted((r["start_ts"], r["events"], r["duration_minutes"], r["credits"]) for r in found.collect()) == [
+        (start, 3, 55.0, 2.0), (start + dt.timedelta(minutes=86), 2, 0.0, 2.0), (start + dt.timedelta(minutes=3000), 1, 0.0, 1.0)]

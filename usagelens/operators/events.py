@@ -10,7 +10,9 @@ and is what every user-level analysis reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,6 +53,18 @@ TEXT_DIMENSIONS: tuple[tuple[str, str], ...] = (
 )
 
 
+# What canonical events are made of, in the raw export.
+RAW_COLUMNS: tuple[str, ...] = (
+    "uuid",
+    "event",
+    "timestamp",
+    "created_at",
+    "inserted_at",
+    "prop_credits_used",
+    *(raw for _, raw in TEXT_DIMENSIONS),
+)
+
+
 def _as_timestamp(raw: DataFrame, name: str):
     """Parse a text time column; a column that is already a timestamp passes through."""
     if isinstance(raw.schema[name].dataType, (T.TimestampType, T.TimestampNTZType)):
@@ -94,24 +108,24 @@ def clean_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def copy_order(columns: Sequence[str]) -> Column:
+    """Sort key among the copies of a uuid: the earliest ``inserted_at``, then the other columns.
+
+    Nulls come last. The key holds every value, so its minimum is one whole copy.
+    """
+    ordered = ["inserted_at", *[c for c in columns if c not in ("uuid", "inserted_at")]]
+    return F.struct(*[part for c in ordered for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+
+
 def dedupe_by_uuid(rows: DataFrame) -> DataFrame:
-    """One row per uuid, each value taken from the copy with the earliest ``inserted_at``.
-
-    Repeated deliveries carry the same payload, so this is the earliest copy. Every column
-    is reduced on its own (its value at the earliest ``inserted_at``; among copies tied
-    on that time, a non-null value first, then the smaller), so a plan that reads only a
-    few canonical columns scans and shuffles only those: the optimizer drops the unused
-    aggregates and prunes their columns from the Parquet scan. It is one hash shuffle on
-    ``uuid``; uuids are near-unique, so no key is hot. The rows are repartitioned by uuid
-    before grouping, so the sort-based aggregation (its buffers hold text) runs once,
-    after the shuffle: a map-side combine would sort every map output to merge the
-    rare copies (about 2% of rows), which costs more than shuffling them.
+    """One row per uuid: the whole copy that comes first by :func:`copy_order`.
+
+    Rows are shuffled by uuid before grouping; combining earlier would sort every map output
+    to merge the rare copies. uuids are near-unique, so no key is hot. All columns take part
+    in the choice, so every branch of a plan needs the same shuffle and Spark runs it once.
     """
-    payload = [c for c in rows.columns if c not in ("uuid", "inserted_at")]
-    picks = [
-        F.min_by(F.col(c), F.struct(F.col("inserted_at"), F.col(c).isNull(), F.col(c))).alias(c) for c in payload
-    ]
-    return rows.repartition("uuid").groupBy("uuid").agg(*picks, F.min("inserted_at").alias("inserted_at"))
+    first = rows.repartition("uuid").groupBy("uuid").agg(F.min(copy_order(rows.columns)).alias("_copy"))
+    return first.select(*["uuid" if c == "uuid" else F.col(f"_copy.{c}") for c in rows.columns])
 
 
 def normalize_events(raw: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from usagelens.config import DEFAULT, OS_LEVELS, PLATFORM_LEVELS, AnalysisConfig
 from usagelens.functions.columns import event_zone
 from usagelens.operators.events import window_label, with_signup
+from usagelens.operators.users import user_aggregates
 
 BASE_FEATURES: tuple[str, ...] = ("depth_score_7d", "total_events_7d")
 INDICATORS: tuple[str, ...] = tuple(n for n, _ in PLATFORM_LEVELS) + tuple(n for n, _ in OS_LEVELS)
@@ -41,14 +42,34 @@ def event_vocabulary(ev: DataFrame, n: int = 15) -> DataFrame:
     return ranked
 
 
+def first_week_vocabulary(ev: DataFrame, n: int = 15, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """As :func:`event_vocabulary`, over first-week events only: later behaviour can't shape it."""
+    return event_vocabulary(windowed_events(ev, cfg).where("window = 'predictor'"), n)
+
+
+def event_return_lift(ev: DataFrame, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """For every first-week event type, how often its users return against all other users."""
+    users = user_aggregates(ev, cfg).select("person_id", "sticky")
+    total = users.select(F.struct(F.count("*").alias("users"), F.sum("sticky").alias("returned"))).scalar()
+    did = windowed_events(ev, cfg).where("window = 'predictor' and event is not null").select("person_id", "event").distinct()
+    per = did.join(users, "person_id").groupBy("event").agg(F.count("*").alias("users_with"), F.sum("sticky").alias("returned_with"))
+    top = event_vocabulary(ev, cfg.vocabulary_size).select("event", F.lit(True).alias("_top"))
+    per = per.join(top, "event", "left").withColumn("_all", total)
+    rate = 100.0 * F.col("returned_with") / F.col("users_with")
+    rest = F.try_divide(100.0 * (F.col("_all.returned") - F.col("returned_with")), F.col("_all.users") - F.col("users_with"))
+    lift = F.try_divide(rate, 100.0 * F.col("_all.returned") / F.col("_all.users"))
+    return per.select("event", "users_with", "returned_with", rate.alias("rate_with"), rest.alias("rate_without"), lift.alias("lift"),
+                      F.coalesce("_top", F.lit(False)).alias("in_vocabulary"))
+
+
 def vocabulary_list(vocab: DataFrame) -> list[str]:
     """The vocabulary as a Python list in rank order (at most n rows reach the driver).
 
-    Raises ``ValueError`` when two events map to the same feature column name.
+    Raises ``ValueError`` when two events map to the same feature column, whose names ignore case.
     """
     rows = vocab.orderBy("rank").select("event").collect()
     events = [r["event"] for r in rows]
-    names = [feature_name(e) for e in events]
+    names = [feature_name(e).lower() for e in events]
     clashes = sorted({x for x in names if names.count(x) > 1} | set(names) & set(BASE_FEATURES))
     if clashes:
         raise ValueError(f"vocabulary events collide as feature columns: {clashes}")

@@ -152,11 +152,32 @@ def month_over_month_by_segment(activity: DataFrame, segments: DataFrame) -> Dat
 
 
 def retention_by_segment(activity: DataFrame, segments: DataFrame, max_offset: int = 4) -> DataFrame:
-    """Cohort retention within each (lib, os) segment; offsets from the whole data."""
+    """Cohort and month-over-month retention within each (lib, os) segment.
+
+    Offsets and the next month are those of the whole data: a segment that loses everyone
+    shows 0 for its last active month. Without a later month, ``retained_next`` is null.
+    """
     offs = _offsets_seen(activity, max_offset)
+    keys = ["lib", "os"]
     tagged = activity.join(_segments(segments), "person_id")
-    out = cohort_retention(tagged, max_offset, keys=["lib", "os"], offsets=offs, last_month=F.lit(None))
-    return out.drop("observable")
+    grid = cohort_retention(tagged, max_offset, keys=keys, offsets=offs, last_month=F.lit(None)).drop("observable")
+
+    months = activity.select(F.sort_array(F.collect_set("month"))).scalar()
+    following = F.get(F.filter("_months", lambda m: m > F.col("_month")), F.lit(0))
+    own_next = F.lead("month").over(Window.partitionBy("person_id").orderBy("month"))
+    stays = (
+        tagged.withColumn("_own_next", own_next)
+        .select("*", months.alias("_months"), F.col("month").alias("_month"))
+        .where(F.col("_own_next") == following)
+        .groupBy(*keys, "cohort", F.col("months_since_signup").alias("offset"))
+        .agg(F.count("*").alias("_stay"))
+    )
+    month = F.add_months("cohort", F.col("offset"))
+    out = grid.join(stays, [*keys, "cohort", "offset"], "left").select("*", months.alias("_months"), month.alias("_month"))
+    retained = F.when(following.isNotNull(), F.coalesce("_stay", F.lit(0)))
+    return out.select(*grid.columns, retained.alias("retained_next")).withColumn(
+        "next_month_pct", F.try_divide(100.0 * F.col("retained_next"), F.col("active_users"))
+    )
 
 
 def first_event_cohorts(ev: DataFrame, exclude: Sequence[str]) -> DataFrame:

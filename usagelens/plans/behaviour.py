@@ -58,6 +58,10 @@ def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.session_gaps(session_starts(spark, data_dir))
 
 
+def inferred_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.inferred_sessions(canonical_events(spark, data_dir))
+
+
 def session_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.session_cadence(session_gaps(spark, data_dir))
 
@@ -258,3 +262,11 @@ SELECT CASE WHEN sm.sticky = 1 THEN 'returning' ELSE 'one_week' END AS tier,
        avg(sl.minutes) AS mean_minutes, quantile_cont(sl.minutes, 0.5) AS median_minutes
 FROM sl JOIN sm USING (person_id)
 GROUP BY 1""")
+
+INFERRED_SESSIONS_SQL = with_events("""
+, g AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY person_id ORDER BY ts, uuid)) > 1800000000, true) AS fresh
+        FROM ev WHERE ts IS NOT NULL)
+, n AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY person_id ORDER BY ts, uuid) AS visit FROM g)
+SELECT person_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS events, count(DISTINCT event) AS event_types,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 60000000.0 AS duration_minutes, coalesce(sum(credits), 0) AS credits
+FROM n GROUP BY person_id, visit""")

@@ -58,18 +58,15 @@ SELECT uuid,
 FROM telemetry
 """
 
-_PAYLOAD = ("person_id", "distinct_id", "created_at", "ts", "event", "lib", "os", "country", "device", "session_id", "credits")
-
-
-def _pick_sql(col: str) -> str:
-    return f"first({col} ORDER BY inserted_at, {col} IS NULL, {col}) AS {col}"
-
-
-CANONICAL_EVENTS_SQL = (
-    "SELECT uuid, "
-    + ", ".join(_pick_sql(c) for c in _PAYLOAD)
-    + f", min(inserted_at) AS inserted_at\nFROM ({CLEANED_EVENTS_SQL}) c\nWHERE person_id IS NOT NULL\nGROUP BY uuid\n"
-)
+# Order among the copies of a uuid, nulls last; the first copy is kept whole.
+COPY_ORDER_SQL = "inserted_at, person_id, distinct_id, created_at, ts, event, lib, os, country, device, session_id, credits"
+
+CANONICAL_EVENTS_SQL = f"""
+SELECT * EXCLUDE (copy) FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY {COPY_ORDER_SQL}) AS copy
+  FROM ({CLEANED_EVENTS_SQL}) c WHERE person_id IS NOT NULL) r
+WHERE copy = 1
+"""
 
 
 def with_events(body: str) -> str:

@@ -12,6 +12,8 @@ from usagelens.config import DEFAULT, AnalysisConfig
 from usagelens.operators import evaluation as V
 from usagelens.operators import features as FE
 from usagelens.operators import model as M
+from usagelens.operators.events import signup_anchor
+from usagelens.operators.ranking import global_rank
 from usagelens.plans.common import canonical_events, with_events
 from usagelens.plans.events import EVENT_ZONE_SQL
 from usagelens.session import run_dir
@@ -39,6 +41,10 @@ def event_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_model_dataset(spark: SparkSession, data_dir: str, out: str, cfg: AnalysisConfig = DEFAULT) -> list[str]:
     """Write the dataset to ``out/dataset`` with its vocabulary and feature order; return the vocabulary."""
     _, vocab, ds = _dataset(spark, data_dir, cfg)
+    return _write_dataset(spark, ds, vocab, out, cfg)
+
+
+def _write_dataset(spark: SparkSession, ds: DataFrame, vocab: list[str], out: str, cfg: AnalysisConfig) -> list[str]:
     ds.repartition("person_id").write.mode("errorifexists").parquet(f"{out}/dataset")
     meta = {"vocabulary": vocab, "feature_order": FE.feature_columns(vocab), "window_days": cfg.window_days}
     spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1).write.mode("errorifexists").text(f"{out}/vocabulary")
@@ -56,6 +62,63 @@ def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/dataset")
 
 
+def leakage_free_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`model_dataset`, with event columns chosen by first-week events only."""
+    ev = canonical_events(spark, data_dir)
+    vocab = FE.vocabulary_list(FE.first_week_vocabulary(ev, DEFAULT.vocabulary_size))
+    out = run_dir(spark, "leakage_free_dataset")
+    _write_dataset(spark, FE.model_dataset(ev, vocab), vocab, out, DEFAULT)
+    return spark.read.parquet(f"{out}/dataset")
+
+
+def event_return_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FE.event_return_lift(canonical_events(spark, data_dir))
+
+
+def score_new_signups(spark: SparkSession, data_dir: str, recent_days: int = 30, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Rank recent sign-ups by how likely they are to return after their first week.
+
+    The model learns from events before the cut (``recent_days`` before the latest event), on
+    persons whose first week had ended by then. Written under one run folder: the model with its
+    vocabulary, feature order and scaling, the ranked list, and its AUC so far.
+    """
+    out = run_dir(spark, "score_new_signups")
+    canonical_events(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/events")
+    ev = spark.read.parquet(f"{out}/events")
+    last = ev.select(F.max("ts")).scalar()
+    cut = last - F.expr(f"interval {24 * recent_days} hours")
+    week_end = F.col("signup_dt") + F.expr(f"interval {24 * cfg.window_days} hours")
+
+    past = ev.where(F.col("ts") < cut)
+    past = past.join(signup_anchor(past).where(week_end < cut), "person_id", "left_semi")
+    vocab = FE.vocabulary_list(FE.first_week_vocabulary(past, cfg.vocabulary_size, cfg))
+    FE.encode_features(FE.model_dataset(past, vocab, cfg), vocab).write.mode("errorifexists").parquet(f"{out}/training")
+    train = spark.read.parquet(f"{out}/training")
+    M.scaling_stats(train).write.mode("errorifexists").parquet(f"{out}/scaling")
+    stats = spark.read.parquet(f"{out}/scaling")
+    labels = [r["label"] for r in train.select("label").distinct().collect()]
+
+    new = ev.join(signup_anchor(ev).where((F.col("signup_dt") >= cut) & (week_end <= last)), "person_id", "left_semi")
+    rows = FE.encode_features(FE.model_dataset(new, vocab, cfg), vocab)
+    if len(labels) == 2:
+        model = M.fit_logistic(M.standardize(train, stats), LASSO_C, "l1")
+        M.coefficients_frame(model, FE.feature_columns(vocab)).write.mode("errorifexists").parquet(f"{out}/model")
+        scored = M.score_model(M.standardize(rows, stats), model)
+    else:  # one label is everyone's probability; without any training person nobody is known to return
+        scored = rows.select("person_id", "label", F.lit(float(max(labels, default=0))).alias("probability"))
+        spark.createDataFrame([("intercept", float(max(labels, default=0)), False)], "feature string, coef double, selected boolean").write.parquet(f"{out}/model")
+    meta = {"vocabulary": vocab, "feature_order": FE.feature_columns(vocab), "window_days": cfg.window_days}
+    spark.createDataFrame([(json.dumps(meta),)], "value string").write.text(f"{out}/vocabulary")
+
+    scored = scored.select("person_id", "label", "probability", (-F.col("probability")).alias("order"))
+    ranked = global_rank(scored, [], "order", ["person_id"], name="before")
+    ranked = ranked.select("person_id", "probability", (F.col("before") + 1).cast("long").alias("rank"), F.col("label").alias("returned"))
+    ranked.write.mode("errorifexists").parquet(f"{out}/ranked")
+    ranked = spark.read.parquet(f"{out}/ranked")
+    V.roc_auc(ranked.withColumnRenamed("returned", "label")).write.mode("errorifexists").json(f"{out}/auc")
+    return ranked
+
+
 def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, vocab, ds = _dataset(spark, data_dir)
     return FE.dataset_audit(ds, FE.window_event_counts(ev), len(FE.feature_columns(vocab)))
@@ -265,6 +328,18 @@ WINDOW_CTE = f"""
 
 MODEL_DATASET_SQL = with_events(WINDOW_CTE + "SELECT * FROM ds")
 
+# The shown columns; those of the vocabulary follow the data.
+LEAKAGE_FREE_DATASET_SQL = MODEL_DATASET_SQL
+
+EVENT_RETURN_LIFT_SQL = with_events(VOCAB_CTE + WINDOW_CTE + """
+, d AS (SELECT DISTINCT event, person_id FROM w WHERE win = 'predictor')
+, t AS (SELECT count(*) AS users, sum(activated_post7d) AS back FROM ds)
+, p AS (SELECT event, count(*) AS n, sum(activated_post7d) AS r FROM d JOIN ds USING (person_id) GROUP BY event)
+SELECT event, n AS users_with, CAST(r AS BIGINT) AS returned_with, 100.0 * r / n AS rate_with,
+       CASE WHEN users > n THEN 100.0 * (back - r) / (users - n) END AS rate_without,
+       CASE WHEN back > 0 THEN (r / n) / (back / users) END AS lift, event IN (SELECT event FROM voc) AS in_vocabulary
+FROM p, t""")
+
 DATASET_AUDIT_SQL = with_events(VOCAB_CTE + WINDOW_CTE + """
 SELECT * FROM (VALUES
   ('users', (SELECT count(*) FROM ds)::DOUBLE),

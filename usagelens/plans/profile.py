@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagelens.operators import ingest as I
 from usagelens.operators import profile as P
+from usagelens.operators.events import RAW_COLUMNS, normalize_events
 from usagelens.plans.common import canonical_events, raw_telemetry, sql_ts, with_events
 from usagelens.session import run_dir
 from usagelens.sources import TELEMETRY_SCHEMA
+from usagelens.sources.csv import read_exact_csv, write_exact_csv
+from usagelens.sources.telemetry import table_path
 
 TOP_VALUE_COLUMNS: tuple[str, ...] = (
     "prop_lib",
@@ -87,10 +90,30 @@ def flag_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export as CSV text against the cleaned, sparse-pruned, narrowed Parquet."""
-    raw, prof = _profile(spark, data_dir)
-    cleaned = I.apply_narrowing(I.drop_sparse_columns(raw, prof), I.narrow_numeric_types(raw))
-    return I.ingest_comparison(spark, raw, cleaned, run_dir(spark, "ingest_comparison"))
+    """The stored export against the canonical events written from it."""
+    cleaned = run_dir(spark, "ingest_comparison")
+    canonical_events(spark, data_dir).write.mode("errorifexists").parquet(cleaned)
+    return I.ingest_comparison(spark, table_path(data_dir, "telemetry"), cleaned)
+
+
+def advised_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export as CSV, then load it by the advice drawn from that CSV alone."""
+    out = run_dir(spark, "advised_csv_ingest")
+    write_exact_csv(raw_telemetry(spark, data_dir), f"{out}/csv")
+    return load_by_advice(spark, f"{out}/csv", out)
+
+
+def load_by_advice(spark: SparkSession, csv: str, out: str) -> DataFrame:
+    """Profile a CSV export, reload its useful columns with proper types, and build canonical events.
+
+    Written to ``out``: the advice per column, the typed reload and the canonical events.
+    """
+    export = read_exact_csv(spark, csv, TELEMETRY_SCHEMA)
+    I.column_advice(P.column_profile(export)).write.mode("errorifexists").parquet(f"{out}/advice")
+    advice = {r["column"]: r["action"] for r in spark.read.parquet(f"{out}/advice").collect()}
+    I.apply_advice(export, advice, keep=RAW_COLUMNS).write.mode("errorifexists").parquet(f"{out}/reload")
+    normalize_events(spark.read.parquet(f"{out}/reload")).write.mode("errorifexists").parquet(f"{out}/events")
+    return spark.read.parquet(f"{out}/events")
 
 
 # ---------------------------------------------------------------------------------------
@@ -213,4 +236,4 @@ DROP_SPARSE_COLUMNS_SQL = "SELECT uuid, event, distinct_id, person_id, timestamp
 
 PREVIEW_ROWS_SQL = with_events("SELECT * FROM ev ORDER BY ts ASC NULLS LAST, uuid ASC LIMIT 5")
 
-
+ADVISED_CSV_INGEST_SQL = with_events("SELECT * FROM ev")

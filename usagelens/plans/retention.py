@@ -128,16 +128,17 @@ def _matrix_sql() -> str:
 
 RETENTION_MATRIX_SQL = _matrix_sql()
 
-MONTH_OVER_MONTH_RETENTION_SQL = with_events(ACTIVITY_CTE + """
-, months AS (SELECT month, lead(month) OVER (ORDER BY month) AS next_month
-             FROM (SELECT DISTINCT month FROM ua) m)
+MONTH_OVER_MONTH_BODY = """
 SELECT m.month, m.next_month, count(*) AS active_users,
        count(n.person_id) AS retained_next,
        100.0 * count(n.person_id) / count(*) AS retention_rate
-FROM ua a JOIN months m ON a.month = m.month
+FROM ua a JOIN (SELECT month, lead(month) OVER (ORDER BY month) AS next_month FROM (SELECT DISTINCT month FROM ua) d) m
+  ON a.month = m.month
 LEFT JOIN ua n ON n.person_id = a.person_id AND n.month = m.next_month
 WHERE m.next_month IS NOT NULL
-GROUP BY m.month, m.next_month""")
+GROUP BY m.month, m.next_month"""
+
+MONTH_OVER_MONTH_RETENTION_SQL = with_events(ACTIVITY_CTE + MONTH_OVER_MONTH_BODY)
 
 # (person, month) activity as ``ua``, the cohort being the month of the first real event.
 FIRST_EVENT_ACTIVITY_CTE = """
@@ -186,11 +187,19 @@ SEGMENT_RETENTION_BODY = """
 , cohorts AS (SELECT DISTINCT lib, os, cohort FROM t)
 , g AS (SELECT lib, os, cohort, "offset" FROM cohorts CROSS JOIN offs)
 , cells AS (SELECT lib, os, cohort, months_since_signup AS "offset", count(*) AS n FROM t GROUP BY 1, 2, 3, 4)
+, later AS (SELECT cohort, "offset", (SELECT min(month) FROM ua WHERE month > p.cohort + to_months(p."offset")) AS next_month
+            FROM (SELECT DISTINCT cohort, CAST("offset" AS INTEGER) AS "offset" FROM g) p)
+, stays AS (SELECT t.lib, t.os, t.cohort, t.months_since_signup AS "offset", count(*) AS n
+            FROM t JOIN later ON later.cohort = t.cohort AND later."offset" = t.months_since_signup
+            JOIN t n ON n.person_id = t.person_id AND n.month = later.next_month GROUP BY 1, 2, 3, 4)
 , sizes AS (SELECT lib, os, cohort, n AS size FROM cells WHERE "offset" = 0)
 SELECT g.lib, g.os, g.cohort, CAST(g."offset" AS INTEGER) AS "offset",
        coalesce(sizes.size, 0) AS cohort_size, coalesce(cells.n, 0) AS active_users,
-       CASE WHEN coalesce(sizes.size, 0) > 0 THEN 100.0 * coalesce(cells.n, 0) / sizes.size END AS retention_pct
-FROM g LEFT JOIN cells USING (lib, os, cohort, "offset") LEFT JOIN sizes USING (lib, os, cohort)"""
+       CASE WHEN coalesce(sizes.size, 0) > 0 THEN 100.0 * coalesce(cells.n, 0) / sizes.size END AS retention_pct,
+       CASE WHEN later.next_month IS NOT NULL THEN coalesce(stays.n, 0) END AS retained_next,
+       CASE WHEN later.next_month IS NOT NULL AND cells.n > 0 THEN 100.0 * coalesce(stays.n, 0) / cells.n END AS next_month_pct
+FROM g LEFT JOIN cells USING (lib, os, cohort, "offset") LEFT JOIN sizes USING (lib, os, cohort)
+LEFT JOIN later USING (cohort, "offset") LEFT JOIN stays USING (lib, os, cohort, "offset")"""
 
 RETENTION_BY_SEGMENT_SQL = with_users(ACTIVITY_CTE + SEGMENT_RETENTION_BODY)
 

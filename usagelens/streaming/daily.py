@@ -1,13 +1,12 @@
 """Streaming daily active users and events, accepting events up to 30 days late.
 
-Each micro-batch is cleaned like the canonical event table and reduced to one row per
-uuid (so copies of a uuid that disagree count once, as their canonical copy). It keeps
-events whose ingestion is at most ``max_delay_days`` after their event time, drops uuids
-already stored for the days it touches, appends the rest to a (day, uuid, person) table
-and their (day, person) pairs not seen before to a second table, both partitioned by
-day (see ``merge``), and recounts only the days it touched, writing the new counts
-under its batch id. A day that receives late events is thus updated; readers take each
-day's latest counts.
+Files arrive in order of ingestion time, so the first copy of a uuid is the one that counts.
+Each micro-batch is cleaned like the canonical event table and reduced to one row per uuid;
+uuids seen in earlier batches are dropped, whatever day their copies carry. The rest is
+appended to a table partitioned by day (without a day: events that are never counted, kept so
+that their later copies aren't either), and (day, person) pairs not seen before to a second
+one. Only the days touched are recounted, under the batch's id; readers take each day's latest
+counts. The result doesn't depend on where batches end.
 """
 
 from __future__ import annotations
@@ -30,27 +29,22 @@ def run_daily_active_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_events(batch).where(F.col("person_id").isNotNull())
-        canonical = dedupe_by_uuid(cleaned.select("uuid", "person_id", "ts", "inserted_at"))
-        ok = canonical.where(
-            F.col("ts").isNotNull() & (micros_between("inserted_at", "ts") <= max_delay_days * DAY_MICROS)
-        )
-        dated = ok.select(F.to_date("ts").alias("day"), "uuid", "person_id").persist()
-        days = [r[0] for r in dated.select("day").distinct().collect()]
-        if not days:
-            dated.unpersist()
-            return
+        in_time = micros_between("inserted_at", "ts") <= max_delay_days * DAY_MICROS
+        day = F.when(in_time, F.to_date("ts")).alias("day")
+        dated = dedupe_by_uuid(cleaned).select(day, "uuid", "person_id").persist()
+        days = [r[0] for r in dated.where("day is not null").select("day").distinct().collect()]
         stored = read_if_exists(spark, f"{out}/uuids")
-        new = dated
-        if stored is not None:
-            seen = stored.where(F.col("day").isin(*days)).select("day", "uuid")
-            new = dated.join(seen, ["day", "uuid"], "left_anti")
+        new = dated if stored is None else dated.join(stored.select("uuid"), "uuid", "left_anti")
         new = new.persist()
         # People first: a replay after a stop between the two writes then finds its
         # uuids still new and its person pairs already stored, so nothing is lost.
-        append_new(spark, new.select("day", "person_id").distinct(), f"{out}/people", ["day", "person_id"], "day")
-        new.write.mode("append").partitionBy("day").parquet(f"{out}/uuids")
+        active = new.where("day is not null").select("day", "person_id").distinct()
+        append_new(spark, active, f"{out}/people", ["day", "person_id"], "day")
+        new.select("day", "uuid").write.mode("append").partitionBy("day").parquet(f"{out}/uuids")
         new.unpersist()
         dated.unpersist()
+        if not days:
+            return
         people = spark.read.parquet(f"{out}/people").where(F.col("day").isin(*days))
         uuids = spark.read.parquet(f"{out}/uuids").where(F.col("day").isin(*days))
         counts = (

@@ -28,7 +28,7 @@ from usagelens.functions.columns import (
     micros_between,
     month_start,
 )
-from usagelens.operators.events import CANONICAL_COLUMNS, clean_events, dedupe_by_uuid
+from usagelens.operators.events import CANONICAL_COLUMNS, clean_events, copy_order, dedupe_by_uuid
 from usagelens.operators.users import MODAL_COLUMNS, USER_METRICS_COLUMNS
 from usagelens.streaming.merge import append_new, read_if_exists
 
@@ -85,6 +85,18 @@ def events_table(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return resolved.select(*CANONICAL_COLUMNS)
 
 
+def canonical_batch(raw_batch: DataFrame) -> DataFrame:
+    cleaned = clean_events(raw_batch).where(F.col("person_id").isNotNull())
+    return dedupe_by_uuid(cleaned).withColumn(EVENT_PART, F.to_date("ts"))
+
+
+def append_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str) -> None:
+    """Merge one batch into the event table, reading only the event dates it touches."""
+    rows = canonical_batch(raw_batch).persist()
+    append_new(spark, rows, f"{state_dir}/events", ["uuid"], EVENT_PART, copy_order(CANONICAL_COLUMNS))
+    rows.unpersist()
+
+
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str, key: str) -> tuple[DataFrame, DataFrame]:
     """Normalise one batch and merge it into the event table.
 
@@ -99,10 +111,9 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str, key:
     staged = f"{state_dir}/_staging/{key}"
     done_fresh = read_if_exists(spark, f"{staged}/fresh")
     done_redo = read_if_exists(spark, f"{staged}/recompute")
-    cleaned = clean_events(raw_batch).where(F.col("person_id").isNotNull())
-    rows = dedupe_by_uuid(cleaned).withColumn(EVENT_PART, F.to_date("ts"))
+    rows = canonical_batch(raw_batch)
     if done_fresh is not None and done_redo is not None:
-        append_new(spark, spark.read.parquet(f"{staged}/rows"), path, ["uuid"], EVENT_PART, "inserted_at")
+        append_new(spark, spark.read.parquet(f"{staged}/rows"), path, ["uuid"], EVENT_PART, copy_order(CANONICAL_COLUMNS))
         return done_fresh, done_redo
     rows.write.mode("overwrite").parquet(f"{staged}/rows")
     rows = spark.read.parquet(f"{staged}/rows")
@@ -123,7 +134,7 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str, key:
         )
     recompute.write.mode("overwrite").parquet(f"{staged}/recompute")
     fresh.write.mode("overwrite").parquet(f"{staged}/fresh")
-    append_new(spark, rows, path, ["uuid"], EVENT_PART, "inserted_at")
+    append_new(spark, rows, path, ["uuid"], EVENT_PART, copy_order(CANONICAL_COLUMNS))
     return spark.read.parquet(f"{staged}/fresh"), spark.read.parquet(f"{staged}/recompute")
 
 
@@ -147,9 +158,12 @@ def load_batches(
         if batch_id in done and not rerun:
             continue
         seq = max(done.values(), default=0) + 1
-        fresh, recompute = merge_batch(spark, select_batch(raw, lo, hi), state_dir, f"{batch_id}-{seq}")
+        rows = select_batch(raw, lo, hi)
         if with_users:
+            fresh, recompute = merge_batch(spark, rows, state_dir, f"{batch_id}-{seq}")
             update_users(spark, state_dir, fresh, recompute, seq, cfg)
+        else:
+            append_batch(spark, rows, state_dir)
         log.commit(batch_id, seq)
         done[batch_id] = seq
         applied.append(batch_id)
