@@ -148,6 +148,11 @@ def test_toxicity_on_held_out_documents(corpus, documents):
     assert len(model) < 20_000
     scored = toxicity.toxicity(texts.where("lang = 'en'"), model).join(labels.where(held), "doc_id")
     assert _auc([(r["score"], r["toxic"]) for r in scored.collect()]) > 0.97
+    scored = toxicity.toxicity(texts, model).join(labels.where(held), "doc_id").join(texts.select("doc_id", "lang"), "doc_id").collect()
+    recall = lambda rows: np.mean([r["score"] >= 0.5 for r in rows if r["toxic"] == 1])
+    assert recall([r for r in scored if r["lang"] == "en"]) > 0.8
+    assert recall([r for r in scored if r["lang"] != "en"]) > 0.5
+    assert np.mean([r["score"] >= 0.5 for r in scored if r["toxic"] == 0]) < 0.01
     odd = _by_id(toxicity.toxicity(documents, model))
     assert len(odd) == len(TEXTS) and odd[0]["score"] == odd[1]["score"] < 0.5
     assert toxicity.toxicity(documents, toxicity.train(texts, labels.limit(0))).where("score > 0.5").count() == 0

@@ -3,7 +3,10 @@
 A document's features are its distinct words, word pairs and pairs with one word between,
 hashed into a fixed number of weights. FTRL-proximal gives each weight its own learning rate
 and keeps weights without steady evidence at exactly zero, so the model is a short list that
-every task can hold. It is fitted on a bounded sample of labelled documents and scores all.
+every task can hold. A feature counts by how far its toxic documents exceed or fall short of
+their usual share, so that rare words of a less common language aren't lost among the many
+features that a toxic text has by chance. The model is fitted on a bounded sample of labelled
+documents and scores all.
 """
 
 from __future__ import annotations
@@ -20,11 +23,11 @@ from usagelens.llm.words import ALPHANUMERIC, Words, mix, pieces, split_words
 
 WEIGHTS = 1 << 20
 TRAINING_DOCUMENTS = 12_000  # at most, taken by a hash of the id
-EPOCHS = 4
-RATE = 0.15
+EVIDENCE = 1.5  # about as many standard deviations from the usual share; features below it are left out
+EPOCHS = 12
+RATE = 0.5
 SMOOTHING = 1.0
-L1 = 4.0
-L2 = 1.0
+L1 = 2.0
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -45,26 +48,38 @@ def _sets(texts: pa.Array) -> list[np.ndarray]:
     return np.split((pairs % WEIGHTS).astype(np.int32), np.searchsorted(pairs, np.arange(1, len(texts)) * WEIGHTS))
 
 
+def _evidence(sets: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How far each feature's number of toxic documents is from the expected one; 0 where that is little."""
+    sizes = [len(own) for own in sets]
+    features = np.concatenate(sets)
+    expected = np.bincount(features, minlength=WEIGHTS) * labels.mean()
+    found = np.bincount(features, np.repeat(labels, sizes), WEIGHTS)
+    evidence = np.abs(found - expected) / np.sqrt(expected + 1)
+    return np.where(evidence >= EVIDENCE, evidence, 0)
+
+
 def fit(sets: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Features with a weight, their weights, and the intercept."""
+    values = _evidence(sets, labels) / 3  # of a feature in a document that has it
+    sets = [own[values[own] > 0] for own in sets]
     z, n = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
     bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
 
     def weights(own: np.ndarray) -> np.ndarray:
         pull = np.maximum(np.abs(z[own]) - L1, 0) * -np.sign(z[own])
-        return pull / ((SMOOTHING + np.sqrt(n[own])) / RATE + L2)
+        return pull * RATE / (SMOOTHING + np.sqrt(n[own]))
 
     order = np.random.Generator(np.random.PCG64(3))
     for _ in range(EPOCHS):
         for i in order.permutation(len(sets)):
             own = sets[i]
             w = weights(own)
-            slope = 1 / (1 + np.exp(-np.clip(bias + w.sum(), -30, 30))) - labels[i]
+            slope = (1 / (1 + np.exp(-np.clip(bias + w @ values[own], -30, 30))) - labels[i]) * values[own]
             step = (np.sqrt(n[own] + slope**2) - np.sqrt(n[own])) / RATE
             z[own] += slope - step * w
             n[own] += slope**2
     kept = np.flatnonzero(np.abs(z) > L1)
-    return kept, weights(kept), bias
+    return kept, weights(kept) * values[kept], bias
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
