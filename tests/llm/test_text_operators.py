@@ -86,6 +86,26 @@ def test_secrets_by_structure():
     assert secrets.mask("a password=abcdefgh b") == "a <assign> b"
 
 
+def test_private_keys_however_their_lines_are_joined():
+    # All keys here are made up for the test.
+    field = lambda body: len(body).to_bytes(4) + body
+    der = _der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([1 + i]) * 60) for i in range(8)))
+    openssh = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4) + field(b"p" * 51) + field(b"k" * 136)
+    for data in (der, openssh):
+        lines = re.findall(".{1,64}", base64.b64encode(data).decode())
+        for joint in ("\n", "\r\n", "\n    ", "\n\t", "\\n", "\\r\\n", "\\\\n"):
+            key = joint.join(lines)
+            text = f"-----BEGIN PRIVATE KEY-----{joint}{key}{joint}-----END PRIVATE KEY-----"
+            assert secrets.mask(text) == text.replace(key.rstrip("="), "<key>")
+            assert secrets.mask(f"{key.rstrip('=')}{joint}The end") == f"<key>{joint}The end"
+            whole = base64.b64encode(text.encode()).decode()
+            assert secrets.mask(f"tls.key: {whole}\n  type: x") == f"tls.key: <key>{whole[len(whole.rstrip('=')):]}\n  type: x"
+        assert secrets.private_key_size(data + b"more") == len(data)
+        assert secrets.private_key_size(data[:-1]) == 0
+    certificate = "-----BEGIN CERTIFICATE-----\n" + base64.b64encode(_der(0x30, _der(0x30, b"c" * 90))).decode()
+    assert secrets.find_secrets(base64.b64encode(certificate.encode()).decode()) == []
+
+
 def test_secret_report_and_masking(spark, documents):
     found = _by_id(secrets.secret_report(documents))
     assert found[0]["spans"] == "" and found[0]["base_sha256"] == hashlib.sha256(b"").hexdigest()

@@ -39,10 +39,14 @@ _ASSIGN_NAMES = re.compile(r"(?ai:passw|secret|token|api_?key)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-#: Base64 of DER sequences, and of OpenSSH's private keys; lines may be broken.
-_BASE64 = re.compile(r"(?:M[CEFGHI]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-
-_BASE64_STARTS = re.compile(r"M[CEFGHI][A-Za-z0-9+/]{38}|b3BlbnNzaC1rZXktdjE")
+#: Between base64 lines: a line break, also an escaped one as in JSON, and indentation.
+_BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
+#: Base64 of DER sequences, of OpenSSH's private keys, and of whole PEM texts; lines may be broken.
+_BASE64 = re.compile(
+    rf"(?:M[CEFGHI]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{{40,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}"
+)
+_BASE64_STARTS = re.compile(r"M[CEFGHI][A-Za-z0-9+/]{38}|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi")
+_PEM_END = re.compile(r"=*(?:\s|\\+[rn])*-----END [A-Z0-9 ]+-----")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
 
@@ -66,13 +70,25 @@ def _der_values(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH private key that ``data`` starts with; 0 if a field goes beyond the end."""
+
+    def after(at: int, fields: int) -> int:
+        while fields and at + 4 <= len(data):
+            at, fields = at + 4 + int.from_bytes(data[at : at + 4]), fields - 1
+        return len(data) + 1 if fields else at
+
+    at = after(15, 3)  # cipher, key derivation and its options
+    end = after(at + 4, int.from_bytes(data[at : at + 4]) + 1)  # public keys and the private part
+    if data[19:].startswith((b"aes128-gcm@", b"aes256-gcm@", b"chacha20-poly1305@")):
+        end += 16  # the authentication tag
+    return end if end <= len(data) else 0
+
+
 def private_key_size(data: bytes) -> int:
     """Bytes of the private key that ``data`` starts with: DER (plain, wrapped, encrypted) or OpenSSH; else 0."""
     if data.startswith(b"openssh-key-v1\0"):
-        at = 15
-        for _ in range(3):  # cipher, key derivation and its options
-            at += 4 + int.from_bytes(data[at : at + 4])
-        return len(data) if at + 4 < len(data) else 0
+        return _openssh_size(data)
     if len(data) < 4 or data[0] != _SEQUENCE:
         return 0
     width = data[1] & 0x7F if data[1] & 0x80 else 0
@@ -100,12 +116,27 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _pem_key_end(data: bytes) -> int:
+    """How far PEM text reaches, up to the end of its last private key; 0 without one."""
+    text, end = data.decode("latin-1"), 0
+    for m in _BASE64.finditer(text):
+        if size := _base64_key_end(m[0]):
+            end = m.start() + size
+    closing = _PEM_END.match(text, end)
+    return closing.end() if end and closing else end
+
+
 def _base64_key_end(text: str) -> int:
     """How far a base64 private key at the start of ``text`` reaches; 0 without one."""
-    places = [i for i, c in enumerate(text) if c not in "\r\n="]
+    places, at = [], 0
+    for m in _BREAK.finditer(text):
+        places += range(at, m.start())
+        at = m.end()
+    places += range(at, len(text.rstrip("=")))
     places = places[: len(places) - (len(places) % 4 == 1)]
     code = "".join(text[i] for i in places)
-    size = private_key_size(base64.b64decode(code + "=" * (-len(code) % 4)))
+    data = base64.b64decode(code + "=" * (-len(code) % 4))
+    size = _pem_key_end(data) if data.startswith(b"-----BEGIN") else private_key_size(data)
     return places[-(-size * 4 // 3) - 1] + 1 if size else 0
 
 
