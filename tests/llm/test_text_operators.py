@@ -65,6 +65,22 @@ def test_license_notice_with_an_added_word(spark):
     assert found[2]["labels"] == "" and found[2]["n_base"] == 0
 
 
+def test_repeated_word_pairs_are_no_license_notice(spark):
+    notice = "Licensed under the Apache License, Version 2.0"
+    far = " and so on" * 20
+    texts = [
+        "2.0, 2.0, 2.0, 2.0, 2.0",
+        "1 0 1 0 1 0 1 0 1 0 1 0",
+        "4.0 4.0 4.0 4.0 4.0",
+        "the Apache License" + " 2.0" * 40 + " license version",
+        f"2.0 2.0 2.0 {notice} 2.0 2.0 2.0{far}",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = _by_id(licenses.license_scan(rows))
+    assert [found[i]["labels"] for i in range(5)] == ["", "", "", "", "apache"]
+    assert max(found[i]["score"] for i in range(4)) == 0 and found[4]["score"] == 1
+
+
 def _der(tag, body):
     size = bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2)
     return bytes([tag]) + size + body

@@ -3,7 +3,8 @@
 All pairs of neighbouring words of a text are joined, by hash, to the places where license
 templates hold them. A copied template puts its votes on one diagonal: text position minus
 template position. Words added or left out move votes to a neighbouring diagonal, so those
-are merged, and a span counts when enough of its template voted close together.
+are merged. A merged span is then verified: it counts when enough different places of its
+template voted within a stretch of about the template's length.
 """
 
 from __future__ import annotations
@@ -39,21 +40,22 @@ NOTICES = [
 COMMON_WORDS = "a and any are by for in is of or the this to under use with without".split()
 MATCHED = 0.75  # share of a notice's votes that a span needs
 SHIFT = 3  # words added or left out between neighbouring diagonals
+STRETCH = 2  # a notice with added words is at most so many times as long as its template
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """A row for each voting word pair: pair, place, template, label, votes (of all) and phrase."""
+    """A row for each voting word pair: pair, place, template, label, votes (of all), phrase and length in words."""
     texts = [(label, text, True) for text, label in PHRASES.items()] + [(label, text, False) for label, text in NOTICES]
     rows = []
     for number, (label, text, phrase) in enumerate(texts, 1):
         words = text.split()
         pairs = [(i, *p) for i, p in enumerate(zip(words, words[1:])) if not set(p) <= set(COMMON_WORDS)]
-        rows += [(left, right, place, number, label, len(pairs), phrase) for place, left, right in pairs]
-    named = spark.createDataFrame(rows, "left string, right string, place int, template int, label string, votes int, phrase boolean")
-    end = "select 0L as pair, 0 as place, 0 as template, '' as label, 0 as votes, false as phrase"
-    return named.select(F.xxhash64("left", "right").alias("pair"), "place", "template", "label", "votes", "phrase").union(spark.sql(end))
+        rows += [(left, right, place, number, label, len(pairs), phrase, len(words)) for place, left, right in pairs]
+    named = spark.createDataFrame(rows, "left string, right string, place int, template int, label string, votes int, phrase boolean, length int")
+    end = "select 0L as pair, 0 as place, 0 as template, '' as label, 0 as votes, false as phrase, 1 as length"
+    return named.select(F.xxhash64("left", "right").alias("pair"), "place", "template", "label", "votes", "phrase", "length").union(spark.sql(end))
 
 
 def license_scan(documents: DataFrame) -> DataFrame:
@@ -73,18 +75,17 @@ def license_scan(documents: DataFrame) -> DataFrame:
         documents.select(F.col("doc_id").cast("long"), words.alias("words"))
         .select("doc_id", F.posexplode(F.concat(pairs, F.array(F.lit(0).cast("long")))).alias("at", "pair"))
     )
-    diagonals = (
-        places.join(F.broadcast(_templates(documents.sparkSession)), "pair")
-        .groupBy("doc_id", "template", "label", "votes", "phrase", F.expr("at - place").alias("start"))
-        .agg(F.count("*").alias("found"))
-    )
+    votes = places.join(F.broadcast(_templates(documents.sparkSession)), "pair").withColumn("start", F.expr("at - place"))
     by_template = "partition by doc_id, template order by start"
+    # Half a word more keeps rounding away from the border of the stretch.
+    stretch = f"partition by doc_id, template, span order by at / ({STRETCH} * length - 0.5D) range between current row and 1D following"
     merged = (
-        diagonals.withColumn("apart", F.expr(f"start - lag(start) over ({by_template}) > {SHIFT} or phrase"))
+        votes.withColumn("apart", F.expr(f"start - lag(start) over ({by_template}) > if(phrase, 0, {SHIFT})"))
         .withColumn("span", F.expr(f"sum(cast(coalesce(apart, true) as int)) over ({by_template})"))
+        .withColumn("found", F.expr(f"bit_count(bit_or(shiftleft(1L, place)) over ({stretch}))"))
         .groupBy("doc_id", "template", "label", "votes", "phrase", "span")
-        .agg(F.sum("found").alias("found"), F.min("start").cast("long").alias("start"))
-        .withColumn("share", F.expr("if(votes = 0, 0D, least(found / votes, 1D))"))
+        .agg(F.max("found").alias("found"), F.min("start").cast("long").alias("start"))
+        .withColumn("share", F.expr("if(votes = 0, 0D, found / votes)"))
     )
     base, match = F.expr("phrase and found = votes"), F.expr(f"template > 0 and share >= if(phrase, 1, {MATCHED})")
     joined = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
