@@ -65,6 +65,11 @@ def test_license_notice_with_an_added_word(spark):
     assert found[2]["labels"] == "" and found[2]["n_base"] == 0
 
 
+def test_license_phrases_of_repeated_rows(documents):
+    once, twice = (_by_id(licenses.license_scan(rows)) for rows in (documents, documents.union(documents)))
+    assert once == twice
+
+
 def test_repeated_word_pairs_are_no_license_notice(spark):
     notice = "Licensed under the Apache License, Version 2.0"
     far = " and so on" * 20
