@@ -71,17 +71,31 @@ def test_benchmark_items_inside_long_documents(spark, documents):
     assert contamination.without_benchmark(documents, benchmark).columns == documents.columns
 
 
+def test_short_items_and_texts_without_spaces(spark):
+    items = ["yes", "forty two apples", "中文短句", "今天天气很好，我们去公园散步吧", "..."]
+    texts = ["Yes, I ate forty-two apples.", "他说：今天天气很好，我们去公园散步吧。", "中文的短句", "这是中文短句吗", "forty apples or two", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in contamination.benchmark_leaks(rows, benchmark).collect()} == {(0, 0), (0, 1), (1, 3), (3, 2)}
+    only_yes = benchmark.where("item_id = 0")
+    assert contamination.without_benchmark(rows, only_yes).count() == len(texts)  # one word makes no text unfit
+    assert contamination.without_benchmark(rows, benchmark).count() == 4
+
+
 def test_url_lists_as_of_the_fetch(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     changes = [
         ("bad", "spam.example", day(2), True), ("bad", "spam.example", day(2), True), ("bad", "spam.example", day(5), False),
         ("bad", "spam.example", day(8), True), ("ads", "shop.example/ads", day(1), True), ("ads", "x.example", day(3), True),
-        ("ads", "x.example", day(3), False), ("ads", None, day(1), True),
+        ("ads", "x.example", day(3), False), ("ads", None, day(1), True), ("ads", "", day(1), True),
+        ("own", "https://Files.example/", day(1), True), ("own", "http://shop.example/New/", day(1), True),
     ]
     asked = [
         ("http://www.Spam.example:80/a", day(1), []), ("http://www.spam.example/a", day(2), ["bad"]), ("https://u@spam.example", day(5), []),
         ("spam.example./x?y", day(9), ["bad"]), ("http://notspam.example/", day(9), []), ("http://shop.example/ads/1?q", day(9), ["ads"]),
         ("http://shop.example/adsense", day(9), []), ("http://x.example/", day(9), []), (None, day(9), []), ("", day(9), []), ("http://spam.example", None, []),
+        ("http://shop.example/Ads/1", day(9), []), ("http://files.example/a", day(9), ["own"]), ("http://shop.example/New/a", day(9), ["own"]),
+        ("http://shop.example/new/a", day(9), []), ("files.example:8080/a", day(9), ["own"]),
     ]
     captures = spark.createDataFrame([(i, u, t) for i, (u, t, _) in enumerate(asked)], "page_id long, url string, fetched_at timestamp")
     listed = spark.createDataFrame(changes, "list string, entry string, changed_at timestamp, active boolean")

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 from zlib import crc32
 
@@ -48,6 +49,15 @@ def test_quality_measures(documents):
     assert quality_rules.repeated_lines(pa.array(["a\nb\na\n\n\na", None])).tolist() == [2, 0]
 
 
+def test_long_texts_get_the_verdict_of_their_parts(documents):
+    rng = np.random.default_rng(8)
+    prose = [" ".join(f"w{x}" for x in rng.integers(0, 15_000, n)) for n in (300, 5000, 1_000_000)]
+    monotone = " ".join(f"w{x}" for x in rng.integers(0, 30, 20_000))
+    assert [bool(quality_rules.RULES["few_distinct_words"](pa.array([t]))[0]) for t in (*prose, monotone)] == [False, False, False, True]
+    together = quality_rules.RULES["few_distinct_words"](pa.array([*prose, monotone, None]))
+    assert together.tolist() == [False, False, False, True, False]
+
+
 def test_license_phrases(documents):
     found = _by_id(licenses.license_scan(documents))
     last = found[len(TEXTS) - 1]
@@ -127,6 +137,63 @@ def test_private_keys_however_their_lines_are_joined():
     assert secrets.find_secrets(base64.b64encode(certificate.encode()).decode()) == []
 
 
+def test_keys_after_a_false_start_and_very_long_runs():
+    # All credentials here are made up for the test.
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + b"".join(_der(2, bytes([1 + i]) * 60) for i in range(8)))).decode().rstrip("=")
+    head = base64.urlsafe_b64encode(b'{"typ":"JWT","alg":"HS256"}').decode().rstrip("=")
+    kinds = lambda text: [(secrets.KINDS[s.kind], text[s.start : s.end]) for s in secrets.find_secrets(text)]
+    for before in ("MIIC" + "A" * 60, "MG" + "x" * 43 + "\n" + "word"):
+        assert kinds(f"{before}\n{key}\n{key}.") == [("key", key), ("key", key)]
+    assert kinds(f"id-{head}.e30.x v1.{head}.e30.") == [("token", f"{head}.e30.x"), ("token", f"{head}.e30.")]
+    wide = base64.urlsafe_b64encode(b'{"x5c":"' + b"c" * 5000 + b'","alg":"none"}').decode().rstrip("=")
+    assert kinds(f"{wide}.e30.") == [("token", f"{wide}.e30.")]
+    began = time.perf_counter()
+    for text in ("eyJ-", "eyJ-.", "-eyJhIjox", "MIIC", "MC" + "A" * 60 + "\n", "LS0tLS1CRUdJTi", "token  "):
+        assert not kinds(text * (1_000_000 // len(text)))
+    assert time.perf_counter() - began < 60
+
+
+def _plain_spans(text):
+    """Assignments, access keys and hex runs, character by character."""
+    spans, names = [], ("password", "passwd", "secret", "token", "apikey", "api_key")
+    run = lambda at, of: next((i for i in range(at, len(text)) if text[i] not in of), len(text))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    low = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text)
+    at = 0
+    while at < len(text):
+        name = next((n for n in names if low.startswith(n, at)), None)
+        to = at + len(name or "")
+        to += text[to : to + 1] in ("'", '"')
+        to = run(to, " ")
+        if name and text[to : to + 1] in (":", "="):
+            to = run(to + 1, " ")
+            to += text[to : to + 1] in ("'", '"')
+            end = run(to, letters + letters.upper() + "0123456789+/_.=-")
+            if end > to:
+                if end - to >= 6:
+                    spans.append((at, 0, end))
+                at = end
+                continue
+        at += 1
+    for kind, start, of, least in ((1, "AKIA", letters.upper() + "0123456789", 20), (2, "", "0123456789abcdef", 24)):
+        at = 0
+        while at < len(text):
+            end = run(at, of) if text.startswith(start, at) else at
+            if end - at >= least:
+                spans.append((at, kind, end))
+            at = max(end, at + 1)
+    return sorted(spans)
+
+
+def test_base_spans_equal_a_plain_scan():
+    # Made-up pieces of credentials, joined at random.
+    parts = ["password", "PASSWD", "api_key", "ApiKey", "token", "secret", "=", ":", " ", '"', "'", "abc", "x1", "\n", "é", "AKIA", "ABCD1234", "deadbeef", "0123", "K", "."]
+    rng = np.random.default_rng(9)
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(1, 25)))
+        assert [tuple(s) for s in secrets.find_secrets(text) if s.kind <= secrets.HEX] == _plain_spans(text)
+
+
 def test_secret_report_and_masking(spark, documents):
     found = _by_id(secrets.secret_report(documents))
     assert found[0]["spans"] == "" and found[0]["base_sha256"] == hashlib.sha256(b"").hexdigest()

@@ -4,6 +4,7 @@ A short test item inside a long document hardly shows in the similarity of the t
 are partitioned by size, and for each size class documents are cut into overlapping windows
 of a matching length. A copied item then makes up a fair part of some window, and the two
 share at least one of many minimum hashes. Candidates are confirmed on exact shingle sets.
+Items too short for a shingle are looked up as whole word sequences.
 """
 
 from __future__ import annotations
@@ -17,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.tables import read_table
-from usagelens.llm.words import ALPHANUMERIC, pieces, shingles, split_words
+from usagelens.llm.words import ALPHANUMERIC, Words, pieces, shingles, split_words
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+LEAST_WORDS = 3  # of an item that makes a document unfit for training; shorter ones stand in clean texts too
 #: A window that holds 80 % of an item agrees with it in a minimum with a probability of 0.19
 #: or more, so all of these functions miss it with a probability of 5e-8.
 FUNCTIONS = 80
@@ -41,13 +43,27 @@ class SizeClass:
 
 @dataclass
 class ItemIndex:
+    """Items by size; ``short`` has the sorted hashes and the items of each number of words below a shingle."""
+
     ids: list
     sets: list[np.ndarray]
     classes: list[SizeClass]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
+
 
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, ALPHANUMERIC, characters=True)
 
-def index_items(ids: list, texts: pa.Array) -> ItemIndex:
-    hashes, first = shingles(split_words(texts, ALPHANUMERIC), SHINGLE_WORDS)
+
+def index_items(ids: list, texts: pa.Array, least_words: int = 1) -> ItemIndex:
+    words = _words(texts)
+    counts, short = words.counts(), {}
+    for size in range(least_words, SHINGLE_WORDS):
+        if (items := np.flatnonzero(counts == size)).size:
+            own, at = shingles(words, size)
+            order = own[at[items]].argsort()
+            short[size] = own[at[items]][order], items[order]
+    hashes, first = shingles(words, SHINGLE_WORDS)
     lengths = np.diff(first)
     sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
     classes = []
@@ -57,7 +73,7 @@ def index_items(ids: list, texts: pa.Array) -> ItemIndex:
         minima = np.array([[(sets[i] * f).min() for i in members] for f in _FACTORS])
         order = minima.argsort(axis=1)
         classes.append(SizeClass(2 ** (int(c) + 1), list(np.take_along_axis(minima, order, 1)), [members[o] for o in order]))
-    return ItemIndex(ids, sets, classes)
+    return ItemIndex(ids, sets, classes, short)
 
 
 def _candidates(hashes: np.ndarray, first: np.ndarray, of: SizeClass) -> set[tuple[int, int]]:
@@ -81,11 +97,25 @@ def _candidates(hashes: np.ndarray, first: np.ndarray, of: SizeClass) -> set[tup
     return found
 
 
+def _short_items(words: Words, index: ItemIndex) -> set[tuple[int, int]]:
+    """Pairs (document, item) where an item's few words stand in a row in the document."""
+    found = set()
+    for size, (known, items) in index.short.items():
+        hashes, first = shingles(words, size)
+        low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
+        at = np.flatnonzero(low < high)
+        document = np.searchsorted(first, at, side="right") - 1
+        for d, a, b in set(zip(document.tolist(), low[at].tolist(), high[at].tolist(), strict=True)):
+            found.update((d, int(i)) for i in items[a:b])
+    return found
+
+
 def find_items(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float]]:
     """Rows (text, item, containment) for every item that a text contains, by position."""
-    hashes, first = shingles(split_words(texts, ALPHANUMERIC), SHINGLE_WORDS)
+    words = _words(texts)
+    hashes, first = shingles(words, SHINGLE_WORDS)
     pairs = sorted(set().union(*(_candidates(hashes, first, c) for c in index.classes)))
-    found, at, own = [], -1, None
+    found, at, own = [(d, i, 1.0) for d, i in sorted(_short_items(words, index))], -1, None
     for document, item in pairs:
         if document != at:
             at, own = document, np.unique(hashes[first[document] : first[document + 1]])
@@ -95,14 +125,14 @@ def find_items(index: ItemIndex, texts: pa.Array) -> list[tuple[int, int, float]
     return found
 
 
-def _passes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+def _passes(benchmark: DataFrame, least_words: int = 1) -> Iterator[ItemIndex]:
     """Indexes over all items, each over a part of bounded size."""
     items = benchmark.select("item_id", "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // PASS_BYTES)
     for k in range(n):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).toArrow()
-        yield index_items(part.column(0).to_pylist(), part.column(1).combine_chunks())
+        yield index_items(part.column(0).to_pylist(), part.column(1).combine_chunks(), least_words)
 
 
 def _leaks(index: ItemIndex) -> Callable:
@@ -125,9 +155,10 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, item_id, containment) for each benchmark item found inside a document.
 
     An item is found where the document holds 80 % or more of its distinct five-word shingles.
-    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
-    Null texts and items of fewer than five words hold no shingle and match nothing; repeated
-    items are each reported. Takes doc_id and text, item_id and text; ignores other columns.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case;
+    each character of a script without spaces, such as Chinese, is a word. An item of fewer than
+    five words is found where all of them stand in a row. Null texts and items without words
+    match nothing; repeated items are each reported. Takes doc_id and text, item_id and text; ignores other columns.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     schema = "doc_id long, item_id long, containment double"
@@ -148,8 +179,8 @@ def _clean(index: ItemIndex, text: str) -> Callable:
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    for index in _passes(benchmark):
+    """The documents that contain no benchmark item of ``LEAST_WORDS`` words or more, with all their columns."""
+    for index in _passes(benchmark, LEAST_WORDS):
         documents = documents.mapInArrow(_clean(index, "text"), documents.schema)
     return documents
 

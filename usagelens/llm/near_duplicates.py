@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import components
-from usagelens.llm.tables import Workspace, read_table
+from usagelens.llm.tables import Workspace, read_table, split_skewed_joins
 from usagelens.llm.words import pieces, shingles, split_words
 
 BASE = 1.001  # ratio of neighbouring register values
@@ -36,6 +36,7 @@ MISSED = 1e-7  # chance that two sets that are just as similar as required share
 LEAST_PERCENT = 60  # lower similarities take too many bands
 HASH_BYTES = 5  # of each shingle, for the comparison of whole sets
 BLOCK_SHINGLES = 1_000_000  # in one block of a large bucket
+BLOCK_DOCUMENTS = 1000
 #: A pair is left out when some lower similarity is more likely than the required one by exp(DOUBT).
 DOUBT = 14.0
 
@@ -187,6 +188,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     kept (whether the document is that one).
     """
     bands = bands_for(percent)
+    split_skewed_joins(documents.sparkSession)
     work = Workspace(documents.sparkSession, "near_duplicates")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     signed = work.keep(
@@ -206,7 +208,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"), "id", "n_shingles"
     )
     crowded = banded.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).where("n > 1")
-    members = work.keep(banded.join(crowded, "bucket").select("bucket", "center", "n", "volume", "id"), "members")
+    members = work.keep(banded.join(crowded, "bucket").select("bucket", "center", "n", "volume", "id", "n_shingles"), "members")
 
     involved = members.select("id").distinct().join(classes.select("id", "registers"), "id")
     sets = work.keep(
@@ -216,16 +218,16 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "sets",
     )
 
-    blocks = lambda volume: F.ceil(F.col(volume) / BLOCK_SHINGLES)
+    blocks = lambda volume, n: F.greatest(F.lit(1), F.ceil(F.col(volume) / BLOCK_SHINGLES), F.ceil(F.col(n) / BLOCK_DOCUMENTS))
     spread = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), n)
 
-    star = members.where("id != center").select("center", "id").distinct()
-    parts = F.greatest(F.lit(1), F.ceil(F.col("n") / 1000))
-    sized = star.join(star.groupBy("center").agg(F.count("*").alias("n")), "center")
+    star = members.where("id != center").select("center", "id", "n_shingles").distinct()
+    sizes = star.groupBy("center").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume"))
+    parts = blocks("volume", "n")
+    sized = star.join(sizes, "center")
     asked = sized.select(F.xxhash64("center", spread(parts, 1)).alias("task"), "id", F.col("id").alias("merged"), F.lit(False).alias("asks"), F.lit(True).alias("asked"))
     asking = (
-        star.groupBy("center").agg(F.count("*").alias("n"))
-        .select("center", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+        sizes.select("center", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
         .select(F.xxhash64("center", "part").alias("task"), F.col("center").alias("id"), F.col("center").alias("merged"), F.lit(True).alias("asks"), F.lit(False).alias("asked"))
     )
     links = work.keep(_links(asked.union(asking), sets, percent), "links")
@@ -236,8 +238,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     main = merged.where("id = center").select("bucket", F.col("merged").alias("main"))
     open_buckets = merged.groupBy("bucket").agg(F.min("merged").alias("low"), F.max("merged").alias("high")).where("low < high").select("bucket")
     rest = merged.join(open_buckets, "bucket").join(main, "bucket").where("id != center").withColumn("outside", F.expr("merged != main"))
-    outside = rest.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"))
-    rest = work.keep(rest.join(outside, "bucket").where("n > 2").withColumn("across", blocks("volume")).withColumn("down", F.ceil(F.col("n_outside") / 1000)), "rest")
+    outside = rest.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"), F.sum("n_shingles").alias("outside_volume"))
+    grid = rest.join(outside, "bucket").where("n > 2").withColumn("across", F.ceil(F.col("volume") / BLOCK_SHINGLES))
+    rest = work.keep(grid.withColumn("down", blocks("outside_volume", "n_outside")), "rest")
     data = rest.select(
         "bucket", "id", "merged", spread(F.col("across"), 1).alias("x"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("down") - 1)).alias("y"),
         F.lit(False).alias("asks"), F.lit(True).alias("asked"),

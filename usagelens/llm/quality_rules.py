@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.tables import read_table
-from usagelens.llm.words import NOT_SPACE, per_text, pieces, repeated_words, split_words, text_buffer
+from usagelens.llm.words import NOT_SPACE, mix, per_text, pieces, repeated_words, split_words, text_buffer
 
 SAMPLE_DOCUMENTS = 2000  # about so many are timed, taken by a hash of the id
+BLOCK_WORDS = 1000  # variety is measured over so many words at a time, as it falls with length
+LEAST_DISTINCT = 0.05  # share of distinct words
 
 _STARTS = (np.arange(256) & 0xC0) != 0x80  # the first byte of a character
 _WORD_STARTS = (_STARTS & NOT_SPACE).astype(np.uint8)
@@ -65,9 +67,13 @@ def _same_lines(texts: pa.Array) -> np.ndarray:
 
 
 def _few_distinct_words(texts: pa.Array) -> np.ndarray:
+    """Whether a text's blocks have few distinct words on average."""
     words = split_words(texts)
-    distinct = np.array([len(np.unique(words.hash[a:b])) for a, b in zip(words.first[:-1], words.first[1:], strict=True)])
-    return distinct < 0.02 * words.counts()
+    counts = words.counts()
+    text = np.repeat(np.arange(len(counts)), counts)
+    block = (np.arange(len(text)) - words.first[:-1][text]) // BLOCK_WORDS + words.first[:-1][text]  # no two texts share one
+    _, first_use = np.unique(words.hash + mix(block.astype(np.uint64)), return_index=True)
+    return np.bincount(text[first_use], minlength=len(counts)) < LEAST_DISTINCT * counts
 
 
 #: Name of each rule, and which of some texts it rejects.

@@ -11,6 +11,7 @@ import base64
 import hashlib
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,14 +39,16 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ASSIGN_NAMES = re.compile(r"(?ai:passw|secret|token|api_?key)")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"\beyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: Three dotted parts; the next match may begin with the second, and no part is tried from within.
+_PARTS = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)\.(?=[A-Za-z0-9_-]++\.([A-Za-z0-9_-]*+))")
+_HEADER = re.compile(r"\beyJ")
 #: Between base64 lines: a line break, also an escaped one as in JSON, and indentation.
 _BREAK = re.compile(r"[ \t]*(?:\r?\n|(?:\\+r)?\\+n)[ \t]*")
-#: Base64 of DER sequences, of OpenSSH's private keys, and of whole PEM texts; lines may be broken.
-_BASE64 = re.compile(
-    rf"(?:M[CEFGHI]|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi)[A-Za-z0-9+/]{{40,}}(?:{_BREAK.pattern}[A-Za-z0-9+/]+)*={{0,2}}"
-)
-_BASE64_STARTS = re.compile(r"M[CEFGHI][A-Za-z0-9+/]{38}|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi")
+_LINES = re.compile(rf"[A-Za-z0-9+/]++(?:{_BREAK.pattern}[A-Za-z0-9+/]++)*")
+#: Base64 of DER sequences, of OpenSSH's private keys, and of whole PEM texts.
+_KEY_STARTS = re.compile(r"M[CEFGHI](?=[A-Za-z0-9+/]{40})|b3BlbnNzaC1rZXktdjE|LS0tLS1CRUdJTi")
+LARGEST_KEY = 1 << 14  # bytes; the longest RSA keys in use take two thirds of it
+SHORTEST_HEADER = 14  # characters of {"alg":""}
 _PEM_END = re.compile(r"=*(?:\s|\\+[rn])*-----END [A-Z0-9 ]+-----")
 
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
@@ -85,6 +88,12 @@ def _openssh_size(data: bytes) -> int:
     return end if end <= len(data) else 0
 
 
+def _starts_like_key(data: bytes) -> bool:
+    """Whether a value inside the outer one starts as in a private key: with a version or a sequence."""
+    inner = data[2 + (data[1] & 0x7F if data[1] & 0x80 else 0) :]
+    return data.startswith(b"openssh-k") or inner.startswith((b"\x02\x01", b"\x30"))
+
+
 def private_key_size(data: bytes) -> int:
     """Bytes of the private key that ``data`` starts with: DER (plain, wrapped, encrypted) or OpenSSH; else 0."""
     if data.startswith(b"openssh-key-v1\0"):
@@ -106,38 +115,98 @@ def private_key_size(data: bytes) -> int:
     return size if found else 0
 
 
-def is_signed_token(text: str) -> bool:
-    """Whether the first part of a dotted token is a JSON header that names an algorithm."""
-    head = text.split(".", 1)[0]
-    try:
-        header = json.loads(base64.urlsafe_b64decode(head + "=" * (-len(head) % 4)))
-    except (ValueError, RecursionError):
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str)
+def is_token_header(text: str, start: int, end: int) -> bool:
+    """Whether a stretch of the text, the first part of a dotted token, is a JSON header that names an algorithm.
+
+    Longer and longer beginnings are read, so that what isn't JSON costs little however long it is.
+    """
+    size = 256
+    while True:
+        part = text[start : min(start + size, end)]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        json_text = base64.urlsafe_b64decode(part + "=" * (-len(part) % 4)).decode("utf-8", "replace")
+        try:
+            header = json.loads(json_text)
+            return start + size >= end and isinstance(header, dict) and isinstance(header.get("alg"), str)
+        except json.JSONDecodeError as error:
+            cut_short = error.pos >= len(json_text) - 6 or error.msg.startswith("Unterminated")
+            if start + size >= end or not cut_short:
+                return False
+        except RecursionError:
+            return False
+        size *= 4
+
+
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Where signed tokens start and end; a header may begin within its part, after a hyphen."""
+    reached = 0
+    for parts in _PARTS.finditer(text):
+        for m in _HEADER.finditer(text, max(parts.start(), reached), parts.end(1)):
+            if parts.end(1) - m.start() >= SHORTEST_HEADER and is_token_header(text, m.start(), parts.end(1)):
+                reached = parts.end(2)
+                yield m.start(), reached
+                break
+
+
+class _Code:
+    """Base64 characters of several lines in a row, and their places in the text."""
+
+    def __init__(self, text: str, start: int, end: int):
+        self.places, self.begins, lines, at = [], [], [], start
+        size = 0
+        for m in [*_BREAK.finditer(text, start, end), None]:
+            stop = m.start() if m else end
+            self.places.append(at)
+            self.begins.append(size)
+            lines.append(text[at:stop])
+            size += stop - at
+            at = m.end() if m else end
+        self.code = "".join(lines)
+
+    def index(self, place: int) -> int:
+        line = bisect_right(self.places, place) - 1
+        return self.begins[line] + place - self.places[line]
+
+    def place(self, index: int) -> int:
+        line = bisect_right(self.begins, index) - 1
+        return self.places[line] + index - self.begins[line]
+
+    def data(self, index: int, size: int) -> bytes:
+        """Up to ``size`` bytes from a character on."""
+        part = self.code[index : index + -(-size * 4 // 3)]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        return base64.b64decode(part + "=" * (-len(part) % 4))
 
 
 def _pem_key_end(data: bytes) -> int:
     """How far PEM text reaches, up to the end of its last private key; 0 without one."""
     text, end = data.decode("latin-1"), 0
-    for m in _BASE64.finditer(text):
-        if size := _base64_key_end(m[0]):
-            end = m.start() + size
+    for _, end in _encoded_keys(text):
+        pass
     closing = _PEM_END.match(text, end)
     return closing.end() if end and closing else end
 
 
-def _base64_key_end(text: str) -> int:
-    """How far a base64 private key at the start of ``text`` reaches; 0 without one."""
-    places, at = [], 0
-    for m in _BREAK.finditer(text):
-        places += range(at, m.start())
-        at = m.end()
-    places += range(at, len(text.rstrip("=")))
-    places = places[: len(places) - (len(places) % 4 == 1)]
-    code = "".join(text[i] for i in places)
-    data = base64.b64decode(code + "=" * (-len(code) % 4))
-    size = _pem_key_end(data) if data.startswith(b"-----BEGIN") else private_key_size(data)
-    return places[-(-size * 4 // 3) - 1] + 1 if size else 0
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 private keys start and end, wherever in a run of base64 lines they begin."""
+    at = 0
+    while first := _KEY_STARTS.search(text, at):
+        at = _LINES.match(text, first.start()).end()
+        code, reached = _Code(text, first.start(), at), 0
+        without_key = set()  # shifts at which the rest of the lines is PEM text without a key
+        for m in _KEY_STARTS.finditer(text, first.start(), at):
+            index = code.index(m.start())
+            if index < reached:
+                continue
+            if m[0].startswith("LS0"):
+                size = 0 if index % 4 in without_key else _pem_key_end(code.data(index, len(code.code)))
+                if not size:
+                    without_key.add(index % 4)
+            else:
+                size = private_key_size(code.data(index, LARGEST_KEY)) if _starts_like_key(code.data(index, 9)) else 0
+            if size:
+                reached = index + -(-size * 4 // 3)
+                yield m.start(), code.place(reached - 1) + 1
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -152,10 +221,8 @@ def find_secrets(text: str) -> list[Span]:
         if len(m[0]) % 2 == 0 and private_key_size(bytes.fromhex(m[0])):
             found.append(Span(m.start(), KEY, m.end()))
     if "eyJ" in text:
-        found += [Span(m.start(), TOKEN, m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
-    if _BASE64_STARTS.search(text):
-        ends = ((m.start(), _base64_key_end(m[0])) for m in _BASE64.finditer(text))
-        found += [Span(start, KEY, start + size) for start, size in ends if size]
+        found += [Span(start, TOKEN, end) for start, end in _signed_tokens(text)]
+    found += [Span(start, KEY, end) for start, end in _encoded_keys(text)]
     return sorted(found)
 
 

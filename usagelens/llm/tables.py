@@ -11,6 +11,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Split a key with many rows over several tasks, also where the next step needs those rows together.
+
+    That step then shuffles once more, which costs less than one task with a large share of all rows.
+    """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+
+
 class Workspace:
     """Tables of one run under the shared folder, which outlive a lost executor."""
 

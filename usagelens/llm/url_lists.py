@@ -7,19 +7,32 @@ time. All steps are DataFrame functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _host_and_folders(url: Column) -> tuple[Column, Column]:
+    """The host in lower case and the path's parts as written, without scheme, user, port, query and fragment."""
+    url = F.trim(F.coalesce(url, F.lit("")))
+    site = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?[^/?#]*([^?#]*)", 1)
+    return F.lower(F.regexp_replace(site, r"\.+$", "")), F.array_remove(F.split(path, "/"), "")
+
+
 def active_intervals(changes: DataFrame) -> DataFrame:
     """Rows (list, entry, valid_from, valid_to) from rows (list, entry, changed_at, active).
 
-    An interval ends where the next change of the entry begins; the last one has no end. Of
-    changes at one time, a removal counts. Rows with a null entry or time are left out.
+    Entries are hosts, or hosts with a path, written like URLs: the scheme, the case of the
+    host and a slash at the end make no difference, the case of the path does. An interval
+    ends where the next change of the entry begins; the last one has no end. Of changes at one
+    time, a removal counts. Rows with a null or empty entry or without a time are left out.
     """
+    host, folders = _host_and_folders(F.col("entry"))
     changes = (
-        changes.where("entry is not null and changed_at is not null")
-        .groupBy("list", F.lower("entry").alias("entry"), "changed_at")
+        changes.where("changed_at is not null")
+        .withColumn("entry", F.concat_ws("/", host, folders))
+        .where("entry != ''")
+        .groupBy("list", "entry", "changed_at")
         .agg(F.min(F.coalesce("active", F.lit(False))).alias("active"))
     )
     end = "lead(changed_at) over (partition by list, entry order by changed_at)"
@@ -32,14 +45,12 @@ def with_entry_keys(captures: DataFrame) -> DataFrame:
     Keys are the host with and without leading labels, and the host with each path prefix that
     ends at a slash or at the path's end. Port, user, query and fragment don't count.
     """
-    url = F.trim(F.coalesce("url", F.lit("")))
-    site = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)", 1)
-    path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?[^/?#]*([^?#]*)", 1)
+    host, folders = _host_and_folders(F.col("url"))
     steps = lambda parts: F.when(F.size(parts) > 0, F.sequence(F.lit(1), F.size(parts))).otherwise(F.array().cast("array<int>"))
     return (
-        captures.withColumn("host", F.lower(F.regexp_replace(site, r"\.+$", "")))
+        captures.withColumn("host", host)
         .withColumn("labels", F.split("host", r"\."))
-        .withColumn("folders", F.array_remove(F.split(F.lower(path), "/"), ""))
+        .withColumn("folders", folders)
         .withColumn("parents", F.transform(steps(F.col("labels")), lambda i: F.array_join(F.slice("labels", i, F.size("labels")), ".")))
         .withColumn("paths", F.transform(steps(F.col("folders")), lambda i: F.concat_ws("/", "host", F.array_join(F.slice("folders", 1, i), "/"))))
         .withColumn("keys", F.array_distinct(F.concat("parents", "paths")))

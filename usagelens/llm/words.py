@@ -29,6 +29,10 @@ NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False
 ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
+#: First bytes and ranges of second bytes of characters in scripts without spaces: Thai and Lao,
+#: Burmese, Khmer, Japanese and Chinese (the last two in several ranges).
+UNSPACED = ((0xE0, 0xB8, 0xBB), (0xE1, 0x80, 0x82), (0xE1, 0x9E, 0x9F), (0xE3, 0x81, 0xBF), *((x, 0x80, 0xBF) for x in range(0xE4, 0xEA)), (0xF0, 0xA0, 0xBF))
+
 _SPAN = 1 << 18  # bytes hashed at a time, so that the working arrays stay in the CPU's cache
 _powers = np.ones((2, 1), np.uint64)
 
@@ -86,8 +90,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True) -> Words:
-    """Find and hash the words of every text; with ``fold``, A-Z hash like a-z."""
+def _unspaced(buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where characters of scripts without spaces start and end."""
+    wide = np.flatnonzero(buffer >= 0xE0)
+    first, second = buffer[wide], buffer[np.minimum(wide + 1, len(buffer) - 1)]
+    alone = np.zeros(len(wide), bool)
+    for lead, low, high in UNSPACED if len(wide) else ():
+        alone |= (first == lead) & (second >= low) & (second <= high)
+    return wide[alone], wide[alone] + np.where(first[alone] < 0xF0, 3, 4)
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool = True, characters: bool = False) -> Words:
+    """Find and hash the words of every text; with ``fold``, A-Z hash like a-z.
+
+    With ``characters``, each character of a script without spaces is a word of its own.
+    """
     codes = _FOLDED_CODES if fold else _BYTE_CODES
     buffer, offsets = text_buffer(texts)
     inside = word_bytes[buffer]
@@ -99,6 +116,11 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, fold: bool
     opens[filled] = inside[filled]
     before = filled[1:] - 1
     closes[before] = inside[before]
+    if characters:
+        begins, ends = _unspaced(buffer)
+        borders = np.concatenate([begins, ends])
+        after, before = borders[borders < len(buffer)], borders[borders > 0] - 1
+        opens[after], closes[before] = inside[after], inside[before]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     hashes = np.empty(len(start), np.uint64)
     at = 0
