@@ -7,35 +7,44 @@ next one reads it. All stages but the last return the columns of the documents t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.llm import contamination, near_duplicates, quality_classifier, secrets, word_pieces
 from usagelens.llm.tables import Workspace, read_table
 
+ROW = "_row"  # number of a row within one stage
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out what the quality classifier rejects."""
+    """Leave out what the quality classifier rejects; without labels of both kinds, nothing."""
     model = quality_classifier.train(docs, read_table(spark, data_dir, "labels"))
     return quality_classifier.good_documents(docs, model)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one document of each group of near-duplicates.
+
+    Rows count by themselves: those with a null doc_id take part like others, and of repeated
+    rows one stays. Documents without words are in no group and stay.
+    """
+    numbered = Workspace(spark, "corpus_pipeline").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"))
+    kept = groups.where("kept").select(F.col("doc_id").alias(ROW))
+    return numbered.join(kept, ROW, "left_semi").drop(ROW)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
+    """Leave out documents that contain a benchmark item; null texts contain none."""
     return contamination.without_benchmark(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask secrets in the texts."""
+    """Mask secrets in the texts; null texts stay null."""
     return secrets.without_secrets(docs)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts: doc_id and ids."""
+    """Encode the texts: doc_id and ids, in a row for each document; null and empty texts have no ids."""
     return word_pieces.encode_documents(docs)
 
 
