@@ -161,29 +161,32 @@ def session_gaps(starts: DataFrame) -> DataFrame:
 def inferred_sessions(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """Each user's events grouped into visits that end after ``gap_minutes`` without an event.
 
-    A visit may last for days. Events are ordered within (person, UTC day); the last time and
-    the last visit's start come from the person's earlier days, found over one row per day. So
-    no task orders all events of one person.
+    Events within one slot as wide as the gap always belong to one visit, so they are first
+    reduced to a row per person and slot, with partial results before the shuffle. Visits then
+    join neighbouring slots. A person has as many rows there as slots fit into the calendar,
+    however many events. A visit may last for days.
     """
-    e = ev.where("ts is not null").select("person_id", F.to_date("ts").alias("_day"), "ts", "event", "credits")
-    e = e.repartition("person_id", "_day")
-    in_day = Window.partitionBy("person_id", "_day").orderBy("ts")
-    earlier_days = Window.partitionBy("person_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-
-    ends = e.groupBy("person_id", "_day").agg(F.max("ts").alias("_end"))
-    ends = ends.select("person_id", "_day", F.max("_end").over(earlier_days).alias("_before"))
-    e = e.withColumn("_prev", F.lag("ts").over(in_day)).join(ends, ["person_id", "_day"])
-    idle = micros_between("ts", F.coalesce("_prev", "_before"))
-    e = e.withColumn("_start", F.when(idle.isNull() | (idle > int(gap_minutes * 60_000_000)), F.col("ts"))).drop("_prev", "_before")
-
-    starts = e.groupBy("person_id", "_day").agg(F.max("_start").alias("_last"))
-    starts = starts.select("person_id", "_day", F.max("_last").over(earlier_days).alias("_open"))
-    e = e.repartition("person_id", "_day").withColumn("_own", F.max("_start").over(in_day)).join(starts, ["person_id", "_day"])
-    visits = e.groupBy("person_id", F.coalesce("_own", "_open").alias("start_ts")).agg(
+    gap = int(gap_minutes * 60_000_000)
+    slots = ev.where("ts is not null").groupBy("person_id", F.expr(f"unix_micros(ts) div {gap}").alias("_slot")).agg(
+        F.min("ts").alias("start_ts"),
         F.max("ts").alias("end_ts"),
         F.count("*").alias("events"),
-        F.size(F.collect_set("event")).cast("long").alias("event_types"),
-        F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"),
+        F.collect_set("event").alias("_types"),
+        F.sum("credits").alias("credits"),
+    )
+    in_order = Window.partitionBy("person_id").orderBy("_slot")
+    idle = micros_between("start_ts", F.lag("end_ts").over(in_order))
+    visits = (
+        slots.withColumn("_opens", F.when(idle <= gap, 0).otherwise(1))
+        .withColumn("_visit", F.sum("_opens").over(in_order))
+        .groupBy("person_id", "_visit")
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("events").alias("events"),
+            F.size(F.array_distinct(F.flatten(F.collect_set("_types")))).cast("long").alias("event_types"),
+            F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"),
+        )
     )
     minutes = micros_between("end_ts", "start_ts") / 60_000_000
     return visits.select("person_id", "start_ts", "end_ts", "events", "event_types", minutes.alias("duration_minutes"), "credits")
