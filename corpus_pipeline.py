@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from usagelens.llm import contamination, near_duplicates, quality_classifier, secrets, word_pieces
 from usagelens.llm.tables import Workspace, read_table
 
-ROW = "_row"  # number of a row within one stage
+KEY = "_key"  # of a row within one stage: its doc_id, or a number if that is null or repeated
+REPEATED = "_repeated"
+NUMBERED_FROM = 1 << 62
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,10 +29,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     Rows count by themselves: those with a null doc_id take part like others, and of repeated
     rows one stays. Documents without words are in no group and stay.
     """
-    numbered = Workspace(spark, "corpus_pipeline").keep(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(numbered.select(F.col(ROW).alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias(ROW))
-    return numbered.join(kept, ROW, "left_semi").drop(ROW)
+    work = Workspace(spark, "corpus_pipeline")
+    # Usually none or few, so a table that Spark can see to be small.
+    repeated = work.keep(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias(REPEATED)), "repeated")
+    own = F.when(F.col("doc_id").isNull() | F.col(REPEATED), F.lit(NUMBERED_FROM) + F.monotonically_increasing_id()).otherwise(F.col("doc_id"))
+    keyed = work.keep(docs.join(repeated, "doc_id", "left").select(*docs.columns, own.alias(KEY)), "keyed")
+    groups = near_duplicates.near_duplicates(keyed.select(F.col(KEY).alias("doc_id"), "text"))
+    return keyed.join(groups.where("kept").select(F.col("doc_id").alias(KEY)), KEY, "left_semi").drop(KEY)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
