@@ -158,9 +158,12 @@ def session_gaps(starts: DataFrame) -> DataFrame:
     return s.select("person_id", "session_id", "start_ts", gap.alias("gap_days")).where(F.col("gap_days") > 0)
 
 
-def inferred_sessions(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
+def visits(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
     """Each user's events grouped into visits that end after ``gap_minutes`` without an event.
 
+    Rows: person_id, start_ts, end_ts, events, types (the distinct event texts), duration_minutes
+    and credits.
+
     Events within one slot as wide as the gap always belong to one visit, so they are first
     reduced to a row per person and slot, with partial results before the shuffle. Visits then
     join neighbouring slots. A person has as many rows there as slots fit into the calendar,
@@ -176,7 +179,7 @@ def inferred_sessions(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
     )
     in_order = Window.partitionBy("person_id").orderBy("_slot")
     idle = micros_between("start_ts", F.lag("end_ts").over(in_order))
-    visits = (
+    joined = (
         slots.withColumn("_opens", F.when(idle <= gap, 0).otherwise(1))
         .withColumn("_visit", F.sum("_opens").over(in_order))
         .groupBy("person_id", "_visit")
@@ -184,12 +187,18 @@ def inferred_sessions(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
             F.sum("events").alias("events"),
-            F.size(F.array_distinct(F.flatten(F.collect_set("_types")))).cast("long").alias("event_types"),
+            F.array_distinct(F.flatten(F.collect_set("_types"))).alias("types"),
             F.coalesce(F.sum("credits"), F.lit(0.0)).alias("credits"),
         )
     )
     minutes = micros_between("end_ts", "start_ts") / 60_000_000
-    return visits.select("person_id", "start_ts", "end_ts", "events", "event_types", minutes.alias("duration_minutes"), "credits")
+    return joined.select("person_id", "start_ts", "end_ts", "events", "types", minutes.alias("duration_minutes"), "credits")
+
+
+def inferred_sessions(ev: DataFrame, gap_minutes: float = 30) -> DataFrame:
+    """The :func:`visits` of every user with the number of their event types."""
+    types = F.size("types").cast("long").alias("event_types")
+    return visits(ev, gap_minutes).select("person_id", "start_ts", "end_ts", "events", types, "duration_minutes", "credits")
 
 
 def mean_gap_per_user(gaps: DataFrame) -> DataFrame:

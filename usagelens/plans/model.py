@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagelens.config import DEFAULT, AnalysisConfig
+from usagelens.config import DEFAULT, SIGNAL_EVENTS, AnalysisConfig
 from usagelens.operators import evaluation as V
 from usagelens.operators import features as FE
+from usagelens.operators import journeys as J
 from usagelens.operators import model as M
 from usagelens.operators.events import signup_anchor
 from usagelens.operators.ranking import global_rank
@@ -119,6 +120,47 @@ def score_new_signups(spark: SparkSession, data_dir: str, recent_days: int = 30,
     return ranked
 
 
+def first_week_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-week visits, time to the first core action and furthest stage of every user.
+
+    Also measures what they add to the return model; see :func:`compare_journey_features`.
+    """
+    out = run_dir(spark, "first_week_journeys")
+    compare_journey_features(spark, canonical_events(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/journeys")
+
+
+def compare_journey_features(spark: SparkSession, ev: DataFrame, out: str, c: float = LASSO_C, cfg: AnalysisConfig = DEFAULT) -> DataFrame:
+    """Write ``out/journeys`` and ``out/auc``: the test AUC of the L1 model without and with them.
+
+    Both models learn from the same users and are tested on the same others. With few users a
+    small ``c`` leaves no coefficient, and so an AUC of 0.5. The AUC is null
+    where the training users share one label, or the test users do.
+    """
+    ev.write.mode("errorifexists").parquet(f"{out}/events")
+    ev = spark.read.parquet(f"{out}/events")
+    J.first_week_journeys(ev, cfg).write.mode("errorifexists").parquet(f"{out}/journeys")
+    vocab = FE.vocabulary_list(FE.first_week_vocabulary(ev, cfg.vocabulary_size, cfg))
+    usual = FE.encode_features(FE.model_dataset(ev, vocab, cfg), vocab)
+    split = M.stratified_split(usual, cfg.test_fraction, cfg.seed).select("person_id", "split")
+    journeys = J.encode_journeys(spark.read.parquet(f"{out}/journeys"), vocab, cfg)
+    both = usual.join(split, "person_id").join(journeys, "person_id")
+    both.select("person_id", "label", "split", "features", F.concat("features", "journey").alias("extended")).write.parquet(f"{out}/training")
+    users = spark.read.parquet(f"{out}/training")
+    train, test = (users.where(F.col("split") == part) for part in ("train", "test"))
+    learnable = train.select("label").distinct().count() == 2
+    aucs = []
+    for name, column in (("usual", "features"), ("with_journeys", "extended")):
+        auc = None
+        if learnable:
+            stats = M.scaling_stats(train, column)
+            model = M.fit_logistic(M.standardize(train, stats, column), c, "l1")
+            auc = V.roc_auc(M.score_model(M.standardize(test, stats, column), model)).first()["auc"]
+        aucs.append((name, auc))
+    spark.createDataFrame(aucs, "features string, test_auc double").coalesce(1).write.parquet(f"{out}/auc")
+    return spark.read.parquet(f"{out}/auc")
+
+
 def dataset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ev, vocab, ds = _dataset(spark, data_dir)
     return FE.dataset_audit(ds, FE.window_event_counts(ev), len(FE.feature_columns(vocab)))
@@ -340,6 +382,21 @@ SELECT event, n AS users_with, CAST(r AS BIGINT) AS returned_with, 100.0 * r / n
        CASE WHEN back > 0 THEN (r / n) / (back / users) END AS lift, event IN (SELECT event FROM voc) AS in_vocabulary
 FROM p, t""")
 
+FIRST_WEEK_JOURNEYS_SQL = with_events(WINDOW_CTE + f"""
+, f AS (SELECT w.*, epoch_us(ts) - epoch_us(signup_dt) AS off, event IN {SIGNAL_EVENTS} AS signal
+        FROM w JOIN s USING (person_id) WHERE win = 'predictor')
+, g AS (SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY person_id ORDER BY ts, uuid)) > 1800000000, true) AS fresh FROM f)
+, n AS (SELECT *, sum(CAST(fresh AS INTEGER)) OVER (PARTITION BY person_id ORDER BY ts, uuid) AS visit FROM g)
+, v AS (SELECT person_id, visit, (epoch_us(max(ts)) - epoch_us(min(ts))) / 60000000.0 AS minutes, coalesce(bool_or(signal), false) AS acted
+        FROM n GROUP BY person_id, visit)
+, pv AS (SELECT person_id, count(*) AS sessions, avg(minutes) AS minutes, count(*) FILTER (acted) AS acted FROM v GROUP BY person_id)
+, pe AS (SELECT person_id, count(DISTINCT CAST(ts AS DATE)) AS days, min(off) FILTER (signal) / 86400000000.0 AS days_to_action FROM f GROUP BY person_id)
+, le AS (SELECT person_id, event FROM f QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY ts DESC, uuid DESC) = 1)
+SELECT ds.person_id, activated_post7d, coalesce(sessions, 0) AS sessions, coalesce(days, 0) AS active_days, minutes AS mean_session_minutes,
+       days_to_action, CAST(CASE WHEN sessions IS NULL THEN 0 WHEN acted = 0 THEN 1 WHEN acted = 1 THEN 2 ELSE 3 END AS INTEGER) AS stage,
+       le.event AS last_event
+FROM ds LEFT JOIN pv USING (person_id) LEFT JOIN pe USING (person_id) LEFT JOIN le USING (person_id)""")
+
 DATASET_AUDIT_SQL = with_events(VOCAB_CTE + WINDOW_CTE + """
 SELECT * FROM (VALUES
   ('users', (SELECT count(*) FROM ds)::DOUBLE),
