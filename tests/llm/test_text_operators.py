@@ -75,6 +75,44 @@ def test_license_notice_with_an_added_word(spark):
     assert found[2]["labels"] == "" and found[2]["n_base"] == 0
 
 
+def test_license_wordings_get_their_own_labels(spark):
+    wordings = {
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by,cc-by-sa",
+        "Apache License 2.0": "apache",
+        "This file is available under the MIT License.": "mit",
+        "It may be used, as it is released under the terms of the BSD license.": "bsd",
+        "Mozilla Public License, version 2.0": "mpl",
+        "GNU General Public License, version 2.0": "gpl",
+        "Licensed under the GNU Lesser General Public License, version 2.0": "gpl,lgpl",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY": "mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        "A driving license is provided on request. Version 2.0 of the form is available under the counter.": "",
+        "The Apache people met at MIT; the software is free of charge for any person in the public domain of ideas.": "",
+    }
+    texts = [*wordings, *(text for _, text in licenses.NOTICES)]
+    found = _by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {text: found[i]["labels"] for i, text in enumerate(wordings)} == wordings
+    # Every notice has its own label and no other but that of the family whose name it holds.
+    family = {"cc-by-nc": {"cc-by"}, "cc-by-nd": {"cc-by"}, "cc-by-sa": {"cc-by"}, "lgpl": {"gpl"}, "agpl": {"gpl"}}
+    for i, (label, text) in enumerate(licenses.NOTICES, len(wordings)):
+        labels = set(found[i]["labels"].split(","))
+        assert label in labels and labels <= {label} | family.get(label, set()), text
+
+
+def test_license_phrases_equal_plain_python(spark):
+    # Made-up texts of few words, so that phrases occur often, overlap and break off.
+    words, random = "cc by general public license all rights reserved CC-BY é".split(), np.random.default_rng(3)
+    texts = [" ".join(random.choice(words, random.integers(0, 60))) for _ in range(200)]
+    found = _by_id(licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = [(at, label) for phrase, label in licenses.PHRASES.items() for at in range(len(own)) if own[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        expected = len(own), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for _, x in places}))
+        assert tuple(found[i][c] for c in ("n_words", "n_base", "first_word", "last_word", "base_labels")) == expected
+
+
 def test_license_phrases_of_repeated_rows(documents):
     once, twice = (_by_id(licenses.license_scan(rows)) for rows in (documents, documents.union(documents)))
     assert once == twice
@@ -87,7 +125,7 @@ def test_repeated_word_pairs_are_no_license_notice(spark):
         "2.0, 2.0, 2.0, 2.0, 2.0",
         "1 0 1 0 1 0 1 0 1 0 1 0",
         "4.0 4.0 4.0 4.0 4.0",
-        "the Apache License" + " 2.0" * 40 + " license version",
+        "the Apache License and" + " 2.0" * 40 + " license version",
         f"2.0 2.0 2.0 {notice} 2.0 2.0 2.0{far}",
     ]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -217,9 +255,9 @@ def test_tokens_match_the_library(documents):
 
 
 def test_wavelet_matrix():
-    for size, most in ((0, 5), (1, 1), (9, 3), (3000, 50_000), (5000, 7), (1000, 70_000)):
+    for size, most in ((0, 5), (1, 1), (9, 3), (3000, 50_000), (5000, 7), (1000, 70_000), (32_768, 9), (100_000, 500)):
         ids = np.random.default_rng(size).integers(0, most, size).astype(np.uint32)
-        matrix = token_shards.WaveletMatrix.from_bytes(token_shards.WaveletMatrix.build(ids).to_bytes())
+        matrix = token_shards.WaveletMatrix(token_shards.WaveletMatrix.build(ids).data)
         assert matrix.ids().tolist() == ids.tolist()
         for token in (*map(int, ids[:3]), most + 9):
             assert list(matrix.occurrences(token)) == np.flatnonzero(ids == token).tolist()
@@ -227,6 +265,16 @@ def test_wavelet_matrix():
         assert [matrix[i] for i in range(0, size, 97)] == ids[::97].tolist()
 
 
+def test_single_answers_unpack_one_block_of_each_plane(monkeypatch):
+    ids = np.random.default_rng(1).integers(0, 50_000, 1_000_000).astype(np.uint32)
+    matrix, unpacked = token_shards.WaveletMatrix(token_shards.WaveletMatrix.build(ids).data), []
+    unpack = token_shards.WaveletMatrix._unpack
+    monkeypatch.setattr(token_shards.WaveletMatrix, "_unpack", lambda self, *at: unpacked.append(at) or unpack(self, *at))
+    assert matrix[654_321] == ids[654_321] and len(unpacked) == matrix.width == 16
+    unpacked.clear()
+    assert matrix.count(77, 1000, 900_000) == (ids[1000:900_000] == 77).sum() and len(unpacked) <= 2 * matrix.width
+
+
 def test_token_shards(spark, documents, tmp_path):
     token_shards.write_shards(documents, str(tmp_path / "shards"))
     found = _by_id(token_shards.read_shards(spark, str(tmp_path / "shards")))

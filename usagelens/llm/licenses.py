@@ -21,24 +21,53 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Usual wordings of license notices, in lower case without punctuation.
+#: Names, notices and characteristic sentences of licenses, in lower case without punctuation.
 NOTICES = [
+    ("agpl", "gnu affero general public license"),
+    ("apache", "apache license 2 0"),
+    ("apache", "apache license version 2 0"),
     ("apache", "licensed under the apache license version 2 0"),
-    ("mit", "released under the mit license"),
-    ("mit", "licensed under the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("apache", "you may not use this file except in compliance with the license"),
+    ("apache", "software distributed under the license is distributed on an as is basis without warranties or conditions of any kind"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("lgpl", "licensed under the gnu lesser general public license"),
-    ("mpl", "subject to the terms of the mozilla public license v 2 0"),
+    ("bsd", "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("bsd", "nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("bsd", "this software is provided by the copyright holders and contributors as is and any express or implied warranties"),
+    ("cc-by", "creative commons attribution license"),
+    ("cc-by", "creative commons attribution 3 0 unported license"),
+    ("cc-by", "creative commons attribution 4 0 international license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nd", "creative commons attribution noderivatives 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
+    ("cc-by-sa", "creative commons attribution sharealike license"),
+    ("cc-by-sa", "creative commons attribution sharealike 3 0 unported license"),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international license"),
+    ("cc0", "cc0 1 0 universal"),
     ("cc0", "dedicated to the public domain under cc0 1 0"),
+    ("epl", "eclipse public license"),
+    ("gpl", "this work is licensed under the gnu general public license version 3"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("isc", "the software is provided as is and the author disclaims all warranties with regard to this software"),
+    ("lgpl", "gnu lesser general public license"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "this permission notice shall be included in all copies or substantial portions of the software"),
+    ("mit", "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability"),
+    ("mpl", "mozilla public license"),
+    ("mpl", "subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
 ]
 
+#: Licenses with names so short that a notice also says what is done under them.
+GRANTS = "available distributed licensed provided published released".split()
+NOTICES += [(name, f"{grant} under the {name} license") for name in ("bsd", "isc", "mit") for grant in GRANTS]
+
 #: Pairs of two such words are too common to vote.
 COMMON_WORDS = "a and any are by for in is of or the this to under use with without".split()
 MATCHED = 0.75  # share of a notice's votes that a span needs
+WHOLE = 4  # notices of up to so many votes must be there whole, as many licenses share the rest
 SHIFT = 3  # words added or left out between neighbouring diagonals
 STRETCH = 2  # a notice with added words is at most so many times as long as its template
 
@@ -87,7 +116,7 @@ def license_scan(documents: DataFrame) -> DataFrame:
         .agg(F.max("found").alias("found"), F.min("start").cast("long").alias("start"))
         .withColumn("share", F.expr("if(votes = 0, 0D, found / votes)"))
     )
-    base, match = F.expr("phrase and found = votes"), F.expr(f"template > 0 and share >= if(phrase, 1, {MATCHED})")
+    base, match = F.expr("phrase and found = votes"), F.expr(f"template > 0 and share >= if(phrase or votes <= {WHOLE}, 1, {MATCHED})")
     joined = lambda found: F.array_join(F.array_sort(F.collect_set(F.when(found, F.col("label")))), ",")
     return merged.groupBy("doc_id").agg(
         F.max(F.expr("if(template = 0, start, null)")).alias("n_words"),

@@ -29,64 +29,88 @@ END_OF_DOCUMENT = 1
 KNOWN_WORDS = 1_500_000  # encoded words that a Python process remembers
 VOCABULARY = "word_bpe_49k.json"
 
-_POPCOUNT = np.array([bin(i).count("1") for i in range(256)], np.uint8)
-_RANK_BYTES = 64  # between stored counts
+_BLOCK = 4096  # bytes of a plane that are packed together
+_BITS = 8 * _BLOCK
 
 
 class WaveletMatrix:
-    """Ids of a shard; places count from 0."""
+    """Ids of a shard; places count from 0.
 
-    def __init__(self, size: int, planes: list[np.ndarray]):
-        self.size, self.planes = size, planes
-        self.ones: list[np.ndarray] = []
-        for plane in planes:
-            blocks = np.pad(_POPCOUNT[plane], (0, -len(plane) % _RANK_BYTES)).reshape(-1, _RANK_BYTES)
-            self.ones.append(np.concatenate([[0], np.cumsum(blocks.sum(1, dtype=np.int64))]))
-        self.zeros = [size - int(ones[-1]) for ones in self.ones]
+    The file holds the number of ids and planes, a directory with the 1 bits before every block
+    and the byte where its packed form ends, and the blocks. Rank and select take the counts from
+    the directory and unpack one block of each plane.
+    """
+
+    def __init__(self, data: bytes):
+        self.data, self.size = data, int.from_bytes(data[:8], "little")
+        self.width, blocks = data[8], -(-self.size // _BITS)
+        ones, ends = self.width * (blocks + 1), self.width * blocks
+        self.ones = np.frombuffer(data, "<u8", ones, 9).astype(np.int64).reshape(self.width, -1)
+        body = 9 + 8 * (ones + ends)
+        self.ends = np.concatenate([[body], body + np.frombuffer(data, "<u8", ends, 9 + 8 * ones).astype(np.int64)])
+        self.zeros = [self.size - int(n) for n in self.ones[:, -1]]
+        self._unpacker = zstandard.ZstdDecompressor()
+        self._last: dict[int, tuple[int, np.ndarray]] = {}
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         width = max(1, int(ids.max(initial=0)).bit_length())
-        rest, planes = ids.astype(np.uint16 if width <= 16 else np.uint32), []
+        rest = ids.astype(np.uint16 if width <= 16 else np.uint32)
+        packer, packed, counts = zstandard.ZstdCompressor(level=1, write_content_size=True), [], []
         for bit in reversed(range(width)):
             ones = (rest >> bit & 1).astype(bool)
-            planes.append(np.packbits(ones))
+            plane = np.packbits(ones)
             rest = np.concatenate([np.compress(~ones, rest), np.compress(ones, rest)])
-        return cls(len(ids), planes)
+            blocks = [plane[at : at + _BLOCK] for at in range(0, len(plane), _BLOCK)]
+            counts += np.cumsum([0, *(np.bitwise_count(x).sum(dtype=np.int64) for x in blocks)]).tolist()
+            packed += [packer.compress(x) for x in blocks]
+        directory = np.concatenate([counts, np.cumsum([len(x) for x in packed])]).astype("<u8")
+        return cls(b"".join([len(ids).to_bytes(8, "little"), bytes([width]), directory.tobytes(), *packed]))
+
+    def _unpack(self, level: int, block: int) -> bytes:
+        at = level * (self.ones.shape[1] - 1) + block
+        return self._unpacker.decompress(self.data[self.ends[at] : self.ends[at + 1]])
+
+    def _block(self, level: int, block: int) -> np.ndarray:
+        if self._last.get(level, (-1,))[0] != block:
+            self._last[level] = block, np.frombuffer(self._unpack(level, block), np.uint8)
+        return self._last[level][1]
 
     def _rank(self, level: int, to: int) -> int:
         """1 bits of a plane before ``to``."""
-        plane, block = self.planes[level], to // (8 * _RANK_BYTES)
-        count = int(self.ones[level][block]) + int(_POPCOUNT[plane[block * _RANK_BYTES : to // 8]].sum())
-        return count + (bin(plane[to // 8] >> (8 - to % 8)).count("1") if to % 8 else 0)
+        block, rest = divmod(to, _BITS)
+        count = int(self.ones[level, block])
+        if rest:
+            plane = self._block(level, block)
+            count += int(np.bitwise_count(plane[: rest // 8]).sum(dtype=np.int64))
+            count += (int(plane[rest // 8]) >> (8 - rest % 8)).bit_count() if rest % 8 else 0
+        return count
 
     def _select(self, level: int, bit: int, n: int) -> int:
         """The place of the n-th (from 0) such bit of a plane."""
-        low, high = 0, self.size
-        while low < high:
-            middle = (low + high) // 2
-            ones = self._rank(level, middle + 1)
-            if (ones if bit else middle + 1 - ones) > n:
-                high = middle
-            else:
-                low = middle + 1
-        return low
+        before = self.ones[level]
+        if not bit:
+            before = np.minimum(np.arange(len(before)) * _BITS, self.size) - before
+        block = int(np.searchsorted(before, n, "right")) - 1
+        bits = np.unpackbits(self._block(level, block))
+        return block * _BITS + int(np.flatnonzero(bits == bit)[n - before[block]])
 
     def __getitem__(self, at: int) -> int:
         token = 0
-        for level, plane in enumerate(self.planes):
-            bit = int(plane[at // 8]) >> (7 - at % 8) & 1
+        for level in range(self.width):
+            block, rest = divmod(at, _BITS)
+            bit = int(self._block(level, block)[rest // 8]) >> (7 - rest % 8) & 1
             ones = self._rank(level, at)
             at = self.zeros[level] + ones if bit else at - ones
             token = token << 1 | bit
         return token
 
     def _range(self, token: int, start: int, end: int) -> tuple[int, int]:
-        if token >> len(self.planes):
+        if token >> self.width:
             return 0, 0
-        for level in range(len(self.planes)):
+        for level in range(self.width):
             a, b = self._rank(level, start), self._rank(level, end)
-            one = token >> (len(self.planes) - 1 - level) & 1
+            one = token >> (self.width - 1 - level) & 1
             start, end = (self.zeros[level] + a, self.zeros[level] + b) if one else (start - a, end - b)
         return start, end
 
@@ -99,33 +123,23 @@ class WaveletMatrix:
         """All places of a token, in order."""
         first, last = self._range(token, 0, self.size)
         for at in range(first, last):
-            for level in reversed(range(len(self.planes))):
-                one = token >> (len(self.planes) - 1 - level) & 1
+            for level in reversed(range(self.width)):
+                one = token >> (self.width - 1 - level) & 1
                 at = self._select(level, one, at - self.zeros[level] if one else at)
             yield at
 
     def ids(self) -> np.ndarray:
         """All ids at once, from the last plane up."""
-        out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
-        for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros), strict=True)):
-            ones = np.unpackbits(plane, count=self.size).view(bool)
-            whole = np.empty_like(out)
+        out = np.zeros(self.size, np.uint16 if self.width <= 16 else np.uint32)
+        for bit, level in enumerate(reversed(range(self.width))):
+            plane = b"".join(self._unpack(level, block) for block in range(self.ones.shape[1] - 1))
+            ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size).view(bool)
+            whole, zeros = np.empty_like(out), self.zeros[level]
             whole[np.flatnonzero(~ones)] = out[:zeros]
             whole[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << bit)
             out = whole
         return out.astype(np.uint32)
 
-    def to_bytes(self) -> bytes:
-        """The file: 8 bytes with the number of ids, 1 with that of planes, and the zstd-packed planes."""
-        head = self.size.to_bytes(8, "little") + bytes([len(self.planes)])
-        return head + zstandard.ZstdCompressor(level=1).compress(b"".join(p.tobytes() for p in self.planes))
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> WaveletMatrix:
-        size, width = int.from_bytes(data[:8], "little"), data[8]
-        planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data[9:], max_output_size=width * (size // 8 + 1)), np.uint8)
-        return cls(size, list(planes.reshape(width, -1)))
-
 
 class _Encoder:
     """The library's ids of whole texts, from those of their runs between white space."""
@@ -184,7 +198,7 @@ def write_shards(documents: DataFrame, path: str, folder: str | None = None) ->
 
         def packed() -> pa.RecordBatch:
             flat = np.frombuffer(b"".join(ids), np.uint32)
-            row = [part, before, doc_ids, [len(x) // 4 for x in ids], len(flat), WaveletMatrix.build(flat).to_bytes()]
+            row = [part, before, doc_ids, [len(x) // 4 for x in ids], len(flat), WaveletMatrix.build(flat).data]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _ARROW, strict=True)], _COLUMNS)
 
         size = 0
@@ -213,7 +227,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             part, doc_ids, sizes, matrix = (batch.column(i)[row] for i in range(4))
-            ids = WaveletMatrix.from_bytes(matrix.as_py()).ids()
+            ids = WaveletMatrix(matrix.as_py()).ids()
             ends = np.cumsum(sizes.values.to_numpy())
             starts = ends - sizes.values.to_numpy()
             sums = [crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends, strict=True)]
