@@ -8,7 +8,7 @@ import numpy as np
 from tests.llm.conftest import TEXTS
 from usagelens.llm import contamination, near_duplicates, url_lists
 from usagelens.llm.components import components
-from usagelens.llm.tables import Workspace
+from usagelens.llm.tables import Workspace, join_once, split_skewed_joins
 
 
 def _groups(texts, size, percent):
@@ -42,6 +42,29 @@ def test_near_duplicates_equal_brute_force(spark, documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_a_hot_key_is_joined_in_several_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        split_skewed_joins(spark)
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(0, 40_000, numPartitions=16).selectExpr("if(id % 4 > 0, 0, id) as key", "id")
+        joined = join_once(rows, rows.groupBy("key").count(), "key").groupBy("key").agg({"id": "count", "count": "max"})
+        found = {r[0]: (r[1], r[2]) for r in joined.collect()}
+        assert found[0] == (30_001, 30_001) and found[4] == (1, 1) and len(found) == 10_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).selectExpr("id * 7 % 61 as a", "(id + 1) * 7 % 61 as b").union(spark.createDataFrame([(99, 98), (98, 99), (70, 70)], "a long, b long"))
     found = {r["id"]: r["component"] for r in components(Workspace(spark, "test"), chain, "a", "b").collect()}

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usagelens.llm.tables import Workspace
+from usagelens.llm.tables import Workspace, join_once
 
 
 def _toward_minimum(edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges (a, b) with a > b."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-    large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    large = join_once(both, least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     least = large.groupBy("a").agg(F.min("b").alias("m"))
-    small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
+    small = join_once(large, least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b")
     return small.union(least).distinct()
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagelens.llm.components import components
-from usagelens.llm.tables import Workspace, read_table, split_skewed_joins
+from usagelens.llm.tables import Workspace, join_once, read_table, split_skewed_joins
 from usagelens.llm.words import pieces, shingles, split_words
 
 BASE = 1.001  # ratio of neighbouring register values
@@ -208,7 +208,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), band)).alias("bucket"), "id", "n_shingles"
     )
     crowded = banded.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n"), F.sum("n_shingles").alias("volume")).where("n > 1")
-    members = work.keep(banded.join(crowded, "bucket").select("bucket", "center", "n", "volume", "id", "n_shingles"), "members")
+    members = work.keep(join_once(banded, crowded, "bucket").select("bucket", "center", "n", "volume", "id", "n_shingles"), "members")
 
     involved = members.select("id").distinct().join(classes.select("id", "registers"), "id")
     sets = work.keep(
@@ -224,7 +224,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     star = members.where("id != center").select("center", "id", "n_shingles").distinct()
     sizes = star.groupBy("center").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume"))
     parts = blocks("volume", "n")
-    sized = star.join(sizes, "center")
+    sized = join_once(star, sizes, "center")
     asked = sized.select(F.xxhash64("center", spread(parts, 1)).alias("task"), "id", F.col("id").alias("merged"), F.lit(False).alias("asks"), F.lit(True).alias("asked"))
     asking = (
         sizes.select("center", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
@@ -235,11 +235,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     # Buckets of three or more that hold several groups: members outside the centre's group ask all others.
     merged = members.where("n > 2").join(groups, "id", "left").withColumn("merged", F.coalesce("component", "id")).drop("component")
-    main = merged.where("id = center").select("bucket", F.col("merged").alias("main"))
-    open_buckets = merged.groupBy("bucket").agg(F.min("merged").alias("low"), F.max("merged").alias("high")).where("low < high").select("bucket")
-    rest = merged.join(open_buckets, "bucket").join(main, "bucket").where("id != center").withColumn("outside", F.expr("merged != main"))
-    outside = rest.where("outside").groupBy("bucket").agg(F.count("*").alias("n_outside"), F.sum("n_shingles").alias("outside_volume"))
-    grid = rest.join(outside, "bucket").where("n > 2").withColumn("across", F.ceil(F.col("volume") / BLOCK_SHINGLES))
+    inside = merged.groupBy("bucket", "merged").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("volume"), F.expr("bool_or(id = center)").alias("main"))
+    open_buckets = (
+        inside.groupBy("bucket")
+        .agg(F.expr("max(merged) filter (where main)").alias("main"), F.expr("sum(n) filter (where not main)").alias("n_outside"),
+             F.expr("sum(volume) filter (where not main)").alias("outside_volume"))
+        .where("n_outside > 0")
+    )
+    rest = join_once(merged, open_buckets, "bucket").where("id != center").withColumn("outside", F.expr("merged != main"))
+    grid = rest.withColumn("across", F.ceil(F.col("volume") / BLOCK_SHINGLES))
     rest = work.keep(grid.withColumn("down", blocks("outside_volume", "n_outside")), "rest")
     data = rest.select(
         "bucket", "id", "merged", spread(F.col("across"), 1).alias("x"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("down") - 1)).alias("y"),

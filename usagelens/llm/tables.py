@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from usagelens.session import run_dir
 
@@ -19,6 +20,17 @@ def split_skewed_joins(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
 
 
+def join_once(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``facts``, which has at most one row for each value of ``key``.
+
+    A value with a large share of the rows is split over tasks (see :func:`split_skewed_joins`).
+    Spark can do so only if both sides are shuffled for the join itself. Facts that were
+    grouped by the key would not be, hence the second join key.
+    """
+    code = F.xxhash64(key).alias("_code")
+    return rows.select("*", code).join(facts.select("*", code), [key, "_code"]).drop("_code")
+
+
 class Workspace:
     """Tables of one run under the shared folder, which outlive a lost executor."""
 
