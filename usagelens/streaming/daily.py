@@ -1,12 +1,12 @@
 """Streaming daily active users and events, accepting events up to 30 days late.
 
 Files arrive in order of ingestion time, so the first copy of a uuid is the one that counts.
-Each micro-batch is cleaned like the canonical event table and reduced to one row per uuid;
-uuids seen in earlier batches are dropped, whatever day their copies carry. The rest is
-appended to a table partitioned by day (without a day: events that are never counted, kept so
-that their later copies aren't either), and (day, person) pairs not seen before to a second
-one. Only the days touched are recounted, under the batch's id; readers take each day's latest
-counts. The result doesn't depend on where batches end.
+The stream's state keeps that copy for each uuid, whatever day its later copies carry. The
+state is dealt by uuid and kept in RocksDB, so a micro-batch looks up its own uuids only,
+however long the history is. The first copies of a batch's uuids are merged into tables of
+events and of active persons, both partitioned by day, of which only the days touched are read
+and recounted. Counts are written under the batch's id; readers take each day's latest. The
+result doesn't depend on where batches end, and a replayed batch changes nothing.
 """
 
 from __future__ import annotations
@@ -16,48 +16,50 @@ from pyspark.sql import functions as F
 
 from usagelens.config import DAY_MICROS
 from usagelens.functions.columns import micros_between
-from usagelens.operators.events import clean_events, dedupe_by_uuid
+from usagelens.operators.events import clean_events, copy_order
 from usagelens.session import ensure_utc
 from usagelens.streaming.ingest import telemetry_stream
 from usagelens.streaming.merge import append_new, read_if_exists
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+COPY_COLUMNS = ("uuid", "person_id", "distinct_id", "created_at", "ts", "inserted_at")  # copies are told apart by these first
+
+
+def first_copies(stream: DataFrame) -> DataFrame:
+    """The first copy of each uuid: of the earliest micro-batch, then as in the canonical table."""
+    rows = clean_events(stream).where(F.col("person_id").isNotNull()).select(*COPY_COLUMNS, F.current_timestamp().alias("arrived"))
+    first = rows.groupBy("uuid").agg(F.min(F.struct("arrived", copy_order(COPY_COLUMNS).alias("copy"))).alias("first"))
+    return first.select("uuid", *[F.col(f"first.copy.{c}").alias(c) for c in ("person_id", "ts", "inserted_at")])
+
+
 def run_daily_active_stream(
     spark: SparkSession, drop_dir: str, out: str, max_delay_days: int = 30, files_per_trigger: int | None = None
 ) -> None:
+    """Process everything in the drop folder now (and stop), resuming from ``out``'s checkpoint.
+
+    The number of shuffle partitions at the first start is the number of parts of the state.
+    """
     ensure_utc(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_events(batch).where(F.col("person_id").isNotNull())
         in_time = micros_between("inserted_at", "ts") <= max_delay_days * DAY_MICROS
-        day = F.when(in_time, F.to_date("ts")).alias("day")
-        dated = dedupe_by_uuid(cleaned).select(day, "uuid", "person_id").persist()
-        days = [r[0] for r in dated.where("day is not null").select("day").distinct().collect()]
-        stored = read_if_exists(spark, f"{out}/uuids")
-        new = dated if stored is None else dated.join(stored.select("uuid"), "uuid", "left_anti")
-        new = new.persist()
-        # People first: a replay after a stop between the two writes then finds its
-        # uuids still new and its person pairs already stored, so nothing is lost.
-        active = new.where("day is not null").select("day", "person_id").distinct()
-        append_new(spark, active, f"{out}/people", ["day", "person_id"], "day")
-        new.select("day", "uuid").write.mode("append").partitionBy("day").parquet(f"{out}/uuids")
-        new.unpersist()
+        dated = batch.where(in_time).select(F.to_date("ts").alias("day"), "uuid", "person_id").persist()
+        days = [r[0] for r in dated.select("day").distinct().collect()]
+        if days:
+            append_new(spark, dated.select("day", "person_id").distinct(), f"{out}/people", ["day", "person_id"], "day")
+            append_new(spark, dated.select("day", "uuid"), f"{out}/uuids", ["uuid"], "day")
+            people, uuids = (spark.read.parquet(f"{out}/{x}").where(F.col("day").isin(*days)) for x in ("people", "uuids"))
+            active = people.groupBy("day").agg(F.count("*").alias("active_users"))
+            counts = active.join(uuids.groupBy("day").agg(F.count("*").alias("events")), "day")
+            counts.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/counts/b={batch_id}")
         dated.unpersist()
-        if not days:
-            return
-        people = spark.read.parquet(f"{out}/people").where(F.col("day").isin(*days))
-        uuids = spark.read.parquet(f"{out}/uuids").where(F.col("day").isin(*days))
-        counts = (
-            people.groupBy("day")
-            .agg(F.count(F.lit(1)).alias("active_users"))
-            .join(uuids.groupBy("day").agg(F.count(F.lit(1)).alias("events")), "day", "full_outer")
-            .withColumn("batch", F.lit(batch_id))
-        )
-        counts.write.mode("overwrite").parquet(f"{out}/counts/b={batch_id}")
 
     query = (
-        telemetry_stream(spark, drop_dir, files_per_trigger)
-        .writeStream.foreachBatch(handle)
+        first_copies(telemetry_stream(spark, drop_dir, files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
