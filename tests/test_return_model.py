@@ -23,8 +23,8 @@ def _events():
 
 def test_published_tables_agree(spark, tmp_path, monkeypatch):
     telemetry_frame(spark, _events()).write.parquet(str(tmp_path / "data" / "telemetry.parquet"))
-    out = str(tmp_path / "out")
-    monkeypatch.setattr(model, "run_dir", lambda spark, job: out)
+    out = str(tmp_path / "training")
+    monkeypatch.setattr(model, "run_dir", lambda spark, job: str(tmp_path / job))
     cfg = AnalysisConfig(folds=2, c_grid=(0.01, 0.1))
     result = {r["model"]: r for r in model.train_return_model(spark, str(tmp_path / "data"), cfg).collect()}
     assert set(result) == {"l1", "l2"}

@@ -23,8 +23,15 @@ LASSO_C = 0.01
 RIDGE_C = 0.001
 
 
+def _stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical events, written once for jobs that need them several times."""
+    path = run_dir(spark, "model_events")
+    canonical_events(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _dataset(spark: SparkSession, data_dir: str, cfg: AnalysisConfig = DEFAULT):
-    ev = canonical_events(spark, data_dir)
+    ev = _stored_events(spark, data_dir)
     vocab = FE.vocabulary_list(FE.event_vocabulary(ev, cfg.vocabulary_size))
     return ev, vocab, FE.model_dataset(ev, vocab, cfg)
 
@@ -34,7 +41,7 @@ def event_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = canonical_events(spark, data_dir)
+    ev = _stored_events(spark, data_dir)
     vocab = FE.vocabulary_list(FE.event_vocabulary(ev, DEFAULT.vocabulary_size))
     return FE.event_count_features(ev, vocab)
 
@@ -65,7 +72,7 @@ def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_free_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`model_dataset`, with event columns chosen by first-week events only."""
-    ev = canonical_events(spark, data_dir)
+    ev = _stored_events(spark, data_dir)
     vocab = FE.vocabulary_list(FE.first_week_vocabulary(ev, DEFAULT.vocabulary_size))
     out = run_dir(spark, "leakage_free_dataset")
     _write_dataset(spark, FE.model_dataset(ev, vocab), vocab, out, DEFAULT)
