@@ -32,3 +32,17 @@ def test_first_copies_count_and_only_touched_days_are_read(spark, tmp_path):
     # The state, not a table, tells repeated uuids: it holds one row for each.
     state = spark.read.format("statestore").load(f"{out}/_checkpoint")
     assert {r["key"]["uuid"] for r in state.collect()} == {"a", "b", "c", "d"}
+
+
+def test_the_state_has_few_parts(spark, tmp_path):
+    drop, out = str(tmp_path / "drop"), str(tmp_path / "out")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        _land(spark, drop, [("a", "p", "12")])
+        run_daily_active_stream(spark, drop, out)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "60"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    parts = [p for p in (tmp_path / "out" / "_checkpoint" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == 2 * spark.sparkContext.defaultParallelism
