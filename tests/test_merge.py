@@ -33,3 +33,13 @@ def test_a_date_held_by_many_tasks_goes_to_one_file(spark, tmp_path):
     assert _files(land(0, 80, 5)) == 1
     assert land(40, 120, 6).count() == 120  # later copies of 40 ids are left out
     assert land(0, 10, 4).count() == 130  # earlier copies are added
+
+
+def test_an_ingested_batch_writes_one_file_for_a_date(spark, tmp_path):
+    drop, out = str(tmp_path / "drop"), str(tmp_path / "out")
+    _batch(spark, [(f"u{i}", "12") for i in range(40)] + [("u0", "12")]).write.parquet(drop)
+    run_event_ingest(spark, drop, out)
+    assert ingested_events(spark, out).count() == 40
+    assert _files(spark.read.parquet(f"{out}/events")) == 1
+    report = spark.read.json(f"{out}/report").first()
+    assert (report["read"], report["quarantined"], report["duplicates"], report["written"]) == (41, 0, 1, 40)
