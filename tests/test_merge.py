@@ -43,3 +43,12 @@ def test_an_ingested_batch_writes_one_file_for_a_date(spark, tmp_path):
     assert _files(spark.read.parquet(f"{out}/events")) == 1
     report = spark.read.json(f"{out}/report").first()
     assert (report["read"], report["quarantined"], report["duplicates"], report["written"]) == (41, 0, 1, 40)
+
+
+def test_a_later_copy_with_another_date_is_not_stored(spark, tmp_path):
+    state = str(tmp_path)
+    later = F.col("inserted_at") + F.expr("interval 30 days")
+    merge_batch(spark, _batch(spark, [("a", "12"), ("b", "12")]), state, "one-1")
+    fresh, redo = merge_batch(spark, _batch(spark, [("a", "20"), ("c", "20")]).withColumn("inserted_at", later), state, "two-2")
+    assert [r["uuid"] for r in fresh.collect()] == ["c"] and redo.count() == 0
+    assert sorted(r["uuid"] for r in spark.read.parquet(f"{state}/events").collect()) == ["a", "b", "c"]

@@ -30,7 +30,7 @@ from usagelens.functions.columns import (
 )
 from usagelens.operators.events import CANONICAL_COLUMNS, clean_events, copy_order, dedupe_by_uuid
 from usagelens.operators.users import MODAL_COLUMNS, USER_METRICS_COLUMNS
-from usagelens.streaming.merge import append_new, read_if_exists
+from usagelens.streaming.merge import append_new, append_rows, read_if_exists
 
 EVENT_PART = "event_date"
 
@@ -119,22 +119,27 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, state_dir: str, key:
     rows = spark.read.parquet(f"{staged}/rows")
     before = read_if_exists(spark, path)
     if before is None:
-        fresh = rows
+        new = fresh = rows
         recompute = rows.select("person_id").where(F.lit(False))
     else:
-        seen = before.join(rows.select("uuid"), "uuid", "left_semi")
-        fresh = rows.join(seen.select("uuid").distinct(), "uuid", "left_anti")
+        # Ids alone are shuffled to find the few that are stored already.
+        before.select("uuid").join(rows.select("uuid"), "uuid", "left_semi").distinct().write.mode("overwrite").parquet(f"{staged}/seen")
+        ids = spark.read.parquet(f"{staged}/seen")
+        seen = before.join(ids, "uuid", "left_semi").select("uuid", "person_id", "inserted_at")
+        fresh = rows.join(ids, "uuid", "left_anti")
         earlier = rows.join(seen.groupBy("uuid").agg(F.min("inserted_at").alias("_have")), "uuid").where(
             F.col("inserted_at") < F.col("_have")
-        )
+        ).drop("_have")
+        new = fresh.unionByName(earlier)
         recompute = (
             earlier.select("person_id")
             .unionByName(seen.join(earlier.select("uuid"), "uuid", "left_semi").select("person_id"))
             .distinct()
         )
     recompute.write.mode("overwrite").parquet(f"{staged}/recompute")
-    fresh.write.mode("overwrite").parquet(f"{staged}/fresh")
-    append_new(spark, rows, path, ["uuid"], EVENT_PART, copy_order(CANONICAL_COLUMNS))
+    # Each person's rows stand together, so that the per-user totals are nearly done before their shuffle.
+    fresh.hint("rebalance", "person_id").write.mode("overwrite").parquet(f"{staged}/fresh")
+    append_rows(new, path, EVENT_PART)
     return spark.read.parquet(f"{staged}/fresh"), spark.read.parquet(f"{staged}/recompute")
 
 
