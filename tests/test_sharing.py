@@ -58,3 +58,16 @@ def test_rare_attributes_at_the_border_and_hidden_secret(spark):
     plan = shared._jdf.queryExecution().toString().lower()
     padded = bytes(b ^ 0x36 for b in hashlib.sha256(long_secret).digest())
     assert padded.hex() not in plan and json.dumps(list(padded))[1:40] not in plan
+
+
+def test_events_are_derived_once_and_stored_apart_from_the_export(spark, tmp_path, monkeypatch):
+    import usagelens.plans.sharing as jobs
+    from tests.fixtures import BOUNDARY_ROWS, telemetry_frame
+    from usagelens.operators.events import normalize_events
+
+    monkeypatch.setattr(jobs, "run_dir", lambda _, job: str(tmp_path / job))
+    monkeypatch.setattr(jobs, "canonical_events", lambda s, _: normalize_events(telemetry_frame(s, BOUNDARY_ROWS)))
+    exported = jobs.shareable_export(spark, "", b"made-up secret")
+    stored = spark.read.parquet(str(tmp_path / "shareable_source"))
+    assert stored.count() == exported.count() == len(BOUNDARY_ROWS)
+    assert not {"person_id", "distinct_id", "session_id"} & set(exported.columns)

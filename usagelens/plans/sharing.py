@@ -18,7 +18,10 @@ def shareable_export(spark: SparkSession, data_dir: str, secret: bytes | None =
     secret is drawn and forgotten, so no later export can be linked to this one.
     """
     out = run_dir(spark, "shareable_export")
-    events = canonical_events(spark, data_dir)
+    # Stored apart from the export, as these rows hold ids; the steps below read them several times.
+    stored = run_dir(spark, "shareable_source")
+    canonical_events(spark, data_dir).write.mode("errorifexists").parquet(stored)
+    events = spark.read.parquet(stored)
     shareable_events(events, secret or secrets.token_bytes(32), min_persons).write.mode("errorifexists").parquet(f"{out}/events")
     attribute_loss(events, min_persons).coalesce(1).write.mode("errorifexists").json(f"{out}/report")
     return spark.read.parquet(f"{out}/events")
