@@ -325,3 +325,16 @@ def test_quality_on_held_out_documents(corpus, documents):
     assert quality_classifier.quality_scores(documents, model).count() == len(TEXTS)
     assert quality_classifier.good_documents(documents, None).count() == len(TEXTS)
     assert quality_classifier.train(documents, labels.limit(0)) is None
+
+
+def test_shard_encoder_agrees_with_the_library_and_encodes_a_word_once(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.VOCABULARY)
+    encode, library, learned = token_shards._Encoder(path), Tokenizer.from_file(path), []
+    words = encode._words
+    monkeypatch.setattr(encode, "_words", lambda found: learned.extend(found) or words(found))
+    # Made up for the test: signs after words, letters with several forms, and a special token.
+    texts = ["canción canción... a1b (x) <|endoftext|> é İ K ſ", "Canción, it's ÀÉ×ß! don't''", "", None, "CANCIÓN!? 中文 ''s .,!"]
+    for text in texts:
+        ids = np.frombuffer(encode(pa.array([text], pa.string()))[0], np.uint32).tolist()
+        assert ids == [*library.encode(text or "", add_special_tokens=False).ids, token_shards.END_OF_DOCUMENT]
+    assert learned.count("canción") == 1

@@ -9,6 +9,7 @@ the planes, so one file gives single tokens, counts of a token in a range, and i
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
@@ -20,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from usagelens.llm.tables import Workspace, read_table
 from usagelens.llm.words import pieces, text_buffer
@@ -29,6 +31,9 @@ END_OF_DOCUMENT = 1
 KNOWN_WORDS = 1_500_000  # encoded words that a Python process remembers
 VOCABULARY = "word_bpe_49k.json"
 
+# Letters that have one normal form and one lower case, and signs after them: most runs of a text.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+
 _BLOCK = 4096  # bytes of a plane that are packed together
 _BITS = 8 * _BLOCK
 
@@ -149,6 +154,12 @@ class _Encoder:
         self.known: dict[bytes, bytes] = {}
         self.border_id, border = min(self.library.get_added_tokens_decoder().items())
         self.border = border.content
+        # The same merges for lower-case words, without the patterns that normalise and split a text.
+        self.merges = Tokenizer.from_file(path)
+        self.merges.normalizer = None
+        self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.library.get_vocab().items() if token.endswith(self.library.model.end_of_word_suffix)]] = True
 
     def _learn(self, chunks: list[bytes]) -> None:
         """Encode many runs in one text, with a special token between them."""
@@ -156,26 +167,57 @@ class _Encoder:
             some = chunks[at : at + 2000]
             text = self.border.join([c.decode() for c in some])
             ids = np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            ends = (4 * np.append(np.flatnonzero(ids == self.border_id), len(ids))).tolist()
-            data = ids.tobytes()
-            self.known.update(zip(some, (data[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)), strict=True))
+            self.known.update(zip(some, _cut(ids, np.append(np.flatnonzero(ids == self.border_id), len(ids)), 1), strict=True))
+
+    def _words(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of lower-case words; the last token of each tells that it ends."""
+        for at in range(0, len(words), 10000):
+            ids = np.array(self.merges.encode_batch_fast([" ".join(words[at : at + 10000])], add_special_tokens=False)[0].ids, np.uint32)
+            yield from _cut(ids, np.flatnonzero(self.ends_word[ids]) + 1)
+
+    def _learn_all(self, new: set[bytes]) -> None:
+        plain: list[bytes] = []
+        words: list[str] = []
+        signs: list[bytes] = []
+        other = set()
+        for chunk in new:
+            if found := _PLAIN.fullmatch(chunk.decode()):
+                plain.append(chunk)
+                words.append(found[1].lower())
+                signs.append(found[2].encode())
+            else:
+                other.add(chunk)
+        other |= {x for x in set(signs) if x and x not in self.known}
+        border = self.border.encode()
+        self._learn([c for c in other if border not in c])
+        for chunk in (c for c in other if border in c):
+            self.known[chunk] = np.array(self.library.encode(chunk.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+        ids = {word: self.known.get(word.encode()) for word in words}
+        fresh = [word for word, own in ids.items() if own is None]
+        ids.update(zip(fresh, self._words(fresh), strict=True))
+        for chunk, word, after in zip(plain, words, signs, strict=True):
+            self.known[chunk] = ids[word] + self.known[after] if after else ids[word]
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         buffer, offsets = text_buffer(texts)
         data = buffer.tobytes()
         chunks = [data[a:b].split() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        new = {c for x in chunks for c in x if c not in self.known}
+        every = set().union(*chunks)
+        new = every.difference(self.known)
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = {c for x in chunks for c in x}
-        border = self.border.encode()
-        self._learn([c for c in new if border not in c])
-        for chunk in (c for c in new if border in c):
-            self.known[chunk] = np.array(self.library.encode(chunk.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
+            new = every
+        self._learn_all(new)
         end = END_OF_DOCUMENT.to_bytes(4, "little")
         return [b"".join([*map(self.known.__getitem__, x), end]) for x in chunks]
 
 
+def _cut(ids: np.ndarray, ends: np.ndarray, between: int = 0) -> list[bytes]:
+    """The ids up to each end as bytes; ``between`` ids after each end belong to nothing."""
+    data, stops = ids.tobytes(), (4 * ends).tolist()
+    return [data[a:b] for a, b in zip([0, *(e + 4 * between for e in stops)], stops)]
+
+
 @cache
 def _encoder(path: str) -> _Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
