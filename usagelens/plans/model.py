@@ -148,7 +148,8 @@ def compare_journey_features(spark: SparkSession, ev: DataFrame, out: str, c: fl
     ev = spark.read.parquet(f"{out}/events")
     J.first_week_journeys(ev, cfg).write.mode("errorifexists").parquet(f"{out}/journeys")
     vocab = FE.vocabulary_list(FE.first_week_vocabulary(ev, cfg.vocabulary_size, cfg))
-    usual = FE.encode_features(FE.model_dataset(ev, vocab, cfg), vocab)
+    FE.encode_features(FE.model_dataset(ev, vocab, cfg), vocab).write.mode("errorifexists").parquet(f"{out}/features")
+    usual = spark.read.parquet(f"{out}/features")  # the split and the join both read it
     split = M.stratified_split(usual, cfg.test_fraction, cfg.seed).select("person_id", "split")
     journeys = J.encode_journeys(spark.read.parquet(f"{out}/journeys"), vocab, cfg)
     both = usual.join(split, "person_id").join(journeys, "person_id")
