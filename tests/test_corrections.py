@@ -4,12 +4,15 @@ import datetime as dt
 import gzip
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.fixtures import telemetry_frame
 from usagelens.operators.behaviour import inferred_sessions
 from usagelens.operators.events import dedupe_by_uuid
 from usagelens.operators.quality import late_arrival_report
 from usagelens.operators.retention import month_over_month_by_segment
+from usagelens.plans.profile import load_by_advice
 from usagelens.plans.quality import load_identity_updates
 from usagelens.sources.csv import read_exact_csv, write_exact_csv
 from usagelens.streaming.incremental import CommitLog
@@ -73,6 +76,17 @@ def test_an_exact_csv_keeps_every_text(spark, tmp_path):
     assert sorted(map(tuple, read_exact_csv(spark, str(tmp_path / "csv"), table.schema).collect())) == rows
 
 
+def test_an_advised_load_stores_small_tables_with_every_event(spark, tmp_path):
+    day = "2025-09-01 00:00:00"
+    rows = [(f"u{i:02}", "p", day, day, 'run, "all"\n', "Linux", None, "s", i / 3) for i in range(20)]
+    write_exact_csv(telemetry_frame(spark, rows), str(tmp_path / "csv"))
+    events = load_by_advice(spark, str(tmp_path / "csv"), str(tmp_path))
+    assert sorted((r.uuid, r.event, r.credits) for r in events.collect()) == [(r[0], r[4], r[8]) for r in rows]
+    for name in ("reload", "events"):
+        stored = list((tmp_path / name).glob("*.parquet"))
+        assert stored and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in stored} == {"ZSTD"}
+
+
 def test_visits_end_after_thirty_quiet_minutes_even_at_midnight(spark):
     start = dt.datetime(2025, 1, 1, 23, 40)
     minutes = [0, 30, 55, 86, 86, 3000]
